@@ -58,3 +58,52 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], descendin
     joined = local.join(F.broadcast(offsets), "_bucket")
     return joined.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}")
                                        for c in sum_cols])
+
+
+def _bucket_offsets(b: DataFrame, part_cols: list[str], count_name: str) -> DataFrame:
+    """Rows before each (partition, bucket), from one row per bucket."""
+    sizes = b.groupBy(*part_cols, "_bucket").agg(F.count(F.lit(1)).alias(count_name))
+    w = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(*part_cols, "_bucket", F.coalesce(F.sum(count_name).over(w), F.lit(0)).alias("_offset"))
+
+
+def global_rank(df: DataFrame, order_cols: list[str], proxy_col: str, part_cols: list[str] | None = None,
+                out: str = "rank", n_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based position of each row in ``order_cols`` order, per ``part_cols``.
+
+    ``proxy_col`` is a numeric column that never decreases along the order (for
+    example a numeric prefix of a hash string); it cuts the order into value
+    buckets that are ranked in parallel, then shifted by the sizes of earlier
+    buckets.  A low-cardinality ``part_cols`` (such as a binary label) does not
+    serialize the work, because buckets split every partition.
+    """
+    part_cols = part_cols or []
+    b = value_buckets(df, proxy_col, n_buckets)
+    w = Window.partitionBy(*part_cols, "_bucket").orderBy(*order_cols)
+    local = b.withColumn("_local", F.row_number().over(w))
+    offsets = _bucket_offsets(b, part_cols, "_n")
+    # One row per (partition value, bucket): bounded by the bucket count.
+    joined = local.join(F.broadcast(offsets), [*part_cols, "_bucket"])
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(out))
+
+
+def backfill(df: DataFrame, col: str, order_col: str, part_cols: list[str] | None = None,
+             n_buckets: int | None = None) -> DataFrame:
+    """Replace nulls of ``col`` by the next non-null value in ``order_col`` order, per ``part_cols``.
+
+    Nulls after the last known value stay null.
+    """
+    part_cols = part_cols or []
+    b = value_buckets(df, order_col, n_buckets)
+    after = Window.partitionBy(*part_cols, "_bucket").orderBy(order_col).rowsBetween(0, Window.unboundedFollowing)
+    local = b.withColumn("_next", F.first(col, ignorenulls=True).over(after))
+    firsts = (b.where(F.col(col).isNotNull()).groupBy(*part_cols, "_bucket")
+              .agg(F.min_by(col, order_col).alias("_first")))
+    buckets = b.select(*part_cols, "_bucket").distinct()
+    later = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    carry = (buckets.join(firsts, [*part_cols, "_bucket"], "left")
+             .select(*part_cols, "_bucket", F.first("_first", ignorenulls=True).over(later).alias("_carry")))
+    # One row per (partition value, bucket).
+    joined = local.join(F.broadcast(carry), [*part_cols, "_bucket"])
+    return joined.select(*[F.coalesce(F.col(c), F.col("_next"), F.col("_carry")).alias(c) if c == col else F.col(c)
+                           for c in df.columns])

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one step."""
     root = work_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and read it back.
+
+    Cuts the lineage of a table that several actions reuse (fits, iterative
+    loops): later jobs scan the written files instead of recomputing the plan,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
