@@ -67,7 +67,7 @@ def _bucket_offsets(b: DataFrame, part_cols: list[str], count_name: str) -> Data
     return sizes.select(*part_cols, "_bucket", F.coalesce(F.sum(count_name).over(w), F.lit(0)).alias("_offset"))
 
 
-def global_rank(df: DataFrame, order_cols: list[str], proxy_col: str, part_cols: list[str] | None = None,
+def global_rank(df: DataFrame, order_cols: list, proxy_col: str, part_cols: list[str] | None = None,
                 out: str = "rank", n_buckets: int | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order_cols`` order, per ``part_cols``.
 
