@@ -66,7 +66,11 @@ def class_pattern(tag: str, cls: str) -> str:
     return rf'<{tag}\b[^>]*\bclass="(?:[^"]*\s)?{cls}(?:\s[^"]*)?"[^>]*>'
 
 
+def first_group(html: Column, pattern: str) -> Column:
+    """Group 1 of the first match of ``pattern``; null when there is none (one regex pass)."""
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
+
+
 def inner(html: Column, open_pattern: str, tag: str) -> Column:
     """Inner HTML of the first element matching ``open_pattern`` up to its first closing tag; null if absent."""
-    pat = rf"(?s){open_pattern}(.*?)</{tag}>"
-    return F.when(html.rlike(pat), F.regexp_extract(html, pat, 1))
+    return first_group(html, rf"(?s){open_pattern}(.*?)</{tag}>")

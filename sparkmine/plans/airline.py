@@ -55,8 +55,8 @@ def airline_review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_rating_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's rating table as a map of attribute name to value."""
-    arts = rp.rating_attributes(rp.review_articles(_pages(spark, data_dir)))
-    return arts.select("page_id", F.col("article_no").cast("int").alias("article_no"), "attributes")
+    attrs = rp.rating_attributes(rp.review_articles(_pages(spark, data_dir)))
+    return attrs.select("page_id", F.col("article_no").cast("int").alias("article_no"), "attributes")
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -99,8 +99,9 @@ def clean_articles(articles: DataFrame) -> DataFrame:
 
 def _clean_with_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = latest_fetches(_pages(spark, data_dir))
-    arts = rp.rating_attributes(rp.article_fields(rp.review_articles(pages)))
-    return clean_articles(arts)
+    articles = rp.review_articles(pages)
+    fields = rp.article_fields(articles).drop("article")
+    return clean_articles(fields.join(rp.rating_attributes(articles), ["page_id", "article_no"]))
 
 
 def clean_airline_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

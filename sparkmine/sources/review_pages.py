@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.functions.html import class_pattern, element_text, inner
+from sparkmine.functions.html import class_pattern, element_text, first_group, inner
 from sparkmine.functions.strings import last_parenthesized, strip_ws
 
 ARTICLE = r"(?s)<article\b[^>]*>.*?</article>"
@@ -42,42 +42,61 @@ def review_articles(pages: DataFrame) -> DataFrame:
 
 
 def article_fields(articles: DataFrame) -> DataFrame:
-    """Add the raw review fields; a missing element gives null."""
+    """Add the raw review fields; a missing element gives null.
+
+    Inner HTML is cut first into plain columns; text decoding then works on
+    those columns, so no regular expression runs twice on the same article.
+    """
     a = F.col("article")
-    rating_div = inner(a, class_pattern("div", "rating-10"), "div")
-    rating = element_text(inner(rating_div, r"<span\b[^>]*>", "span"))
-    body_h2 = F.when(a.rlike(r"(?s)" + class_pattern("div", "body") + r".*?<h2\b"),
-                     F.regexp_extract(a, r"(?s)" + class_pattern("div", "body") + r".*?<h2\b[^>]*>(.*?)</h2>", 1))
-    header = F.btrim(element_text(body_h2), F.lit('"'))
+    body_h2 = r"(?s)" + class_pattern("div", "body") + r".*?<h2\b[^>]*>(.*?)</h2>"
     author_pat = r'(?s)<span\b[^>]*\bitemprop="author"[^>]*>\s*<span\b[^>]*>(.*?)</span>'
-    author = element_text(F.when(a.rlike(author_pat), F.regexp_extract(a, author_pat, 1)))
-    time_tag = F.regexp_extract(a, r'<time\b[^>]*\bitemprop="datePublished"[^>]*>', 0)
-    published = F.when(time_tag.rlike(r'\bdatetime="'), F.regexp_extract(time_tag, r'\bdatetime="([^"]*)"', 1))
-    h3 = strip_ws(element_text(inner(a, r"<h3\b[^>]*>", "h3")))
-    place = last_parenthesized(h3)
-    content = strip_ws(element_text(inner(a, class_pattern("div", "text_content"), "div")))
-    return articles.select("*", rating.alias("rating"), header.alias("header"), author.alias("author"),
-                           published.alias("published"), place.alias("place"), content.alias("content"))
-
-
-def rating_attributes(articles: DataFrame) -> DataFrame:
-    """Add ``attributes map<string,string>`` from the article's rating table; later rows win."""
+    time_tag = first_group(a, r'(<time\b[^>]*\bitemprop="datePublished"[^>]*>)')
+    raw = articles.select(
+        "*",
+        inner(inner(a, class_pattern("div", "rating-10"), "div"), r"<span\b[^>]*>", "span").alias("_rating"),
+        first_group(a, body_h2).alias("_header"),
+        first_group(a, author_pat).alias("_author"),
+        first_group(time_tag, r'\bdatetime="([^"]*)"').alias("published"),
+        inner(a, r"<h3\b[^>]*>", "h3").alias("_h3"),
+        inner(a, class_pattern("div", "text_content"), "div").alias("_content"))
+    texts = raw.select(
+        *[c for c in raw.columns if not c.startswith("_")],
+        element_text(F.col("_rating")).alias("rating"),
+        element_text(F.col("_header")).alias("_header_text"),
+        element_text(F.col("_author")).alias("author"),
+        strip_ws(element_text(F.col("_h3"))).alias("_h3_text"),
+        strip_ws(element_text(F.col("_content"))).alias("content"))
+    return texts.select(
+        *[c for c in articles.columns], "rating", F.btrim(F.col("_header_text"), F.lit('"')).alias("header"),
+        "author", "published", last_parenthesized(F.col("_h3_text")).alias("place"), "content")
+
+
+def rating_attributes(articles: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``keys..., attributes map<string,string>`` from each article's rating table.
+
+    Table rows are exploded into a flat table so every extraction is a plain
+    (code-generated) column expression; when a name repeats, the later row
+    wins; an article without rows gets an empty map.
+    """
+    keys = keys or ["page_id", "article_no"]
     table = inner(F.col("article"), class_pattern("table", "review-ratings"), "table")
     rows = F.coalesce(F.regexp_extract_all(table, F.lit(r"(?s)<tr\b[^>]*>(.*?)</tr>"), 1),
                       F.array().cast("array<string>"))
-
-    def entry(row: Column) -> Column:
-        key_pat = r'(?s)<td\b[^>]*\bclass="review-rating-header[^"]*"[^>]*>(.*?)</td>'
-        key = element_text(F.when(row.rlike(key_pat), F.regexp_extract(row, key_pat, 1)))
-        val_pat = r"(?s)" + class_pattern("td", "review-value") + r"(.*?)</td>"
-        text_val = F.when(row.rlike(val_pat), element_text(F.regexp_extract(row, val_pat, 1)))
-        stars = F.transform(F.regexp_extract_all(row, F.lit(r'(?s)<span\b[^>]*\bclass="star fill"[^>]*>(.*?)</span>'),
-                                                 1), element_text)
-        value = F.coalesce(text_val, F.array_max(stars))
-        return F.struct(key.alias("key"), value.alias("value"))
-
-    entries = F.filter(F.transform(rows, entry), lambda e: e["key"].isNotNull())
-    keys = F.transform(entries, lambda e: e["key"])
-    last_wins = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys) + 1), e["key"]))
-    attrs = F.map_from_entries(last_wins)
-    return articles.select("*", F.coalesce(attrs, F.create_map().cast("map<string,string>")).alias("attributes"))
+    exploded = articles.select(*keys, F.posexplode_outer(rows).alias("row_no", "row"))
+    key_pat = r'(?s)<td\b[^>]*\bclass="review-rating-header[^"]*"[^>]*>(.*?)</td>'
+    val_pat = r"(?s)" + class_pattern("td", "review-value") + r"(.*?)</td>"
+    star_pat = r'(?s)<span\b[^>]*\bclass="star fill"[^>]*>(.*?)</span>'
+    raw = exploded.select(*keys, "row_no", first_group(F.col("row"), key_pat).alias("_k"),
+                          first_group(F.col("row"), val_pat).alias("_v"),
+                          F.regexp_extract_all(F.col("row"), F.lit(star_pat), 1).alias("_s"))
+    cells = raw.select(*keys, "row_no", element_text(F.col("_k")).alias("key"),
+                       F.coalesce(element_text(F.col("_v")),
+                                  F.array_max(F.transform(F.col("_s"), element_text))).alias("value"))
+    # One small shuffle of (key, row, value) triples, never of the HTML.  Sorted
+    # by (key, row), the last entry of each run of equal keys is the later row.
+    entry = F.when(F.col("key").isNotNull(), F.struct("key", "row_no", "value"))
+    grouped = cells.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    last = F.filter(F.col("_e"), lambda e, i: (i + 1 >= F.size(F.col("_e")))
+                    | (e["key"] != F.get(F.col("_e"), i + 1)["key"]))
+    pairs = F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return grouped.select(*keys, F.map_from_entries(pairs).alias("attributes"))
