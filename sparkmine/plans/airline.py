@@ -97,13 +97,21 @@ def clean_articles(articles: DataFrame) -> DataFrame:
     return complete.select(*[cols[c].alias(c) for c, _ in CLEAN_COLUMNS], badge.alias("badge"))
 
 
-def _clean_with_badge(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = latest_fetches(_pages(spark, data_dir))
-    articles = rp.review_articles(pages)
+def clean_page_reviews(pages: DataFrame) -> DataFrame:
+    """Cleaned reviews (plus ``badge``) of every given page; no choice among fetches."""
+    return clean_review_articles(rp.review_articles(pages))
+
+
+def clean_review_articles(articles: DataFrame) -> DataFrame:
+    """Cleaned reviews (plus ``badge``) of extracted review articles."""
     fields = rp.article_fields(articles).drop("article")
     return clean_articles(fields.join(rp.rating_attributes(articles), ["page_id", "article_no"]))
 
 
+def _clean_with_badge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_page_reviews(latest_fetches(_pages(spark, data_dir)))
+
+
 def clean_airline_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, complete airline reviews from each url's latest fetch."""
     return _clean_with_badge(spark, data_dir).drop("badge")
