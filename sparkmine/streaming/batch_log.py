@@ -19,7 +19,6 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,9 +28,9 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_path, f"{BATCH_COLUMN}={batch_id}"))
 
 
-def read_log(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """All rows written so far, with ``batch_id``; empty when no batch has run yet."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+def read_log(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """All rows written so far (``schema`` as DDL), with ``batch_id``; empty before the first batch."""
+    full = f"{schema}, {BATCH_COLUMN} bigint"
     try:
         return spark.read.schema(full).parquet(table_path)
     except AnalysisException as err:

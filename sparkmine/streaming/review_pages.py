@@ -28,17 +28,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sparkmine.plans.airline import CLEAN_COLUMNS, clean_review_articles
 from sparkmine.sources import review_pages as rp
 from sparkmine.streaming.batch_log import read_log, source_path, write_batch
 
-PAGE_SCHEMA = StructType.fromDDL(
-    "page_id bigint, airline string, page_no int, url string, fetched_at timestamp, html string")
-FETCH_SCHEMA = StructType.fromDDL("page_id bigint, url string, fetched_at timestamp")
-QUARANTINE_SCHEMA = StructType.fromDDL("page_id bigint, url string, fetched_at timestamp, reason string")
-REVIEW_SCHEMA = StructType.fromDDL(", ".join(f"{c} {t}" for c, t in CLEAN_COLUMNS))
+# Table schemas as DDL strings.
+PAGE_SCHEMA = "page_id bigint, airline string, page_no int, url string, fetched_at timestamp, html string"
+FETCH_SCHEMA = "page_id bigint, url string, fetched_at timestamp"
+QUARANTINE_SCHEMA = "page_id bigint, url string, fetched_at timestamp, reason string"
+REVIEW_SCHEMA = ", ".join(f"{c} {t}" for c, t in CLEAN_COLUMNS)
 NO_ARTICLE = "no review article"
 
 

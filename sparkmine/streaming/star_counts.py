@@ -26,14 +26,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sparkmine.streaming.batch_log import latest_by_key, read_log, source_path, write_batch
 
-REVIEW_SCHEMA = StructType.fromDDL(
-    "review_id bigint, reviewer_id string, product_id string, overall double, review_text string, "
-    "summary string, review_time timestamp, verified boolean, vote string, ingested_at timestamp")
-COUNT_SCHEMA = StructType.fromDDL("review_month date, overall double, n_reviews bigint")
+# Table schemas as DDL strings.
+REVIEW_SCHEMA = ("review_id bigint, reviewer_id string, product_id string, overall double, review_text string, "
+                 "summary string, review_time timestamp, verified boolean, vote string, ingested_at timestamp")
+COUNT_SCHEMA = "review_month date, overall double, n_reviews bigint"
 SECONDS_PER_DAY = 86400
 
 
