@@ -100,30 +100,35 @@ def covariance(points: DataFrame, by: str | None = None) -> DataFrame:
     return out.select(*([by] if by else []), "n", *[F.when(n_ok, F.col(c)).alias(c) for c in ("var_x", "cov_xy", "var_y")])
 
 
-def _eigvec(a: Column, c: Column, b: Column, lam: Column) -> tuple[Column, Column]:
-    """Unit eigenvector of [[a, c], [c, b]] for eigenvalue ``lam``, first non-zero entry positive."""
-    vx = F.when(c != 0, c).otherwise(F.when(F.abs(lam - a) <= F.abs(lam - b), F.lit(1.0)).otherwise(F.lit(0.0)))
-    vy = F.when(c != 0, lam - a).otherwise(F.when(F.abs(lam - a) <= F.abs(lam - b), F.lit(0.0)).otherwise(F.lit(1.0)))
-    norm = F.sqrt(vx * vx + vy * vy)
-    ux, uy = vx / norm, vy / norm
-    flip = F.when((ux < 0) | ((ux == 0) & (uy < 0)), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return ux * flip, uy * flip
-
-
 def principal_axes(cov: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Eigenvalues and unit eigenvectors of 2 x 2 covariance rows, largest first.
 
-    Closed form per row, so a grouped covariance table yields one set per group.
+    Closed form per row, so a grouped covariance table yields one set per
+    group.  Each step is its own projection over named columns, so the
+    generated code stays small instead of repeating the eigenvalue subtree.
+    The eigenvector of [[a, c], [c, b]] for eigenvalue lam is (c, lam - a)
+    when c != 0, else the axis of the nearer diagonal entry; it is scaled to
+    unit length with its first non-zero entry positive.
     """
     keep = keep or []
     a, c, b = F.col("var_x"), F.col("cov_xy"), F.col("var_y")
-    mid = (a + b) / 2
-    rad = F.sqrt(((a - b) / 2) * ((a - b) / 2) + c * c)
-    comps = []
-    for i, lam in ((1, mid + rad), (2, mid - rad)):
-        vx, vy = _eigvec(a, c, b, lam)
-        comps.append(F.struct(F.lit(i).alias("component"), lam.alias("eigenvalue"), vx.alias("vx"), vy.alias("vy")))
-    return cov.select(*keep, F.inline(F.array(*comps)))
+    half_diff = (a - b) / 2
+    base = cov.select(*keep, "var_x", "cov_xy", "var_y", ((a + b) / 2).alias("_mid"),
+                      F.sqrt(half_diff * half_diff + c * c).alias("_rad"))
+    lams = base.select(*keep, "var_x", "cov_xy", "var_y", F.inline(F.array(
+        F.struct(F.lit(1).alias("component"), (F.col("_mid") + F.col("_rad")).alias("eigenvalue")),
+        F.struct(F.lit(2).alias("component"), (F.col("_mid") - F.col("_rad")).alias("eigenvalue")))))
+    lam = F.col("eigenvalue")
+    a_axis = F.abs(lam - a) <= F.abs(lam - b)
+    raw = lams.select(*keep, "component", "eigenvalue",
+                      F.when(c != 0, c).when(a_axis, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_vx"),
+                      F.when(c != 0, lam - a).when(a_axis, F.lit(0.0)).otherwise(F.lit(1.0)).alias("_vy"))
+    vx, vy = F.col("_vx"), F.col("_vy")
+    unit = raw.select(*keep, "component", "eigenvalue", (vx / F.sqrt(vx * vx + vy * vy)).alias("_ux"),
+                      (vy / F.sqrt(vx * vx + vy * vy)).alias("_uy"))
+    ux, uy = F.col("_ux"), F.col("_uy")
+    flip = F.when((ux < 0) | ((ux == 0) & (uy < 0)), F.lit(-1.0)).otherwise(F.lit(1.0))
+    return unit.select(*keep, "component", "eigenvalue", (ux * flip).alias("vx"), (uy * flip).alias("vy"))
 
 
 def standardize(points: DataFrame, by: str | None = None) -> DataFrame:
