@@ -19,7 +19,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -389,22 +389,27 @@ FAMILY_SPACES = {
 }
 
 
-def _family_estimator(family: str, s: dict, n: int, d: int):
+def _family_grid(family: str, settings: list[dict], n: int, d: int):
+    """One estimator per family and one param map per sampled setting."""
     if family == "decision_tree":
-        return DecisionTreeClassifier(featuresCol="fvec", labelCol="label", seed=SEED,
-                                      maxDepth=30 if s["max_depth"] is None else s["max_depth"])
+        est = DecisionTreeClassifier(featuresCol="fvec", labelCol="label", seed=SEED)
+        return est, [{est.maxDepth: 30 if s["max_depth"] is None else s["max_depth"]} for s in settings]
     if family == "logistic":
-        reg = 0.0 if s["penalty"] == "none" else 1.0 / (s["c"] * max(n, 1))
-        mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5, "none": 0.0}[s["penalty"]]
-        return LogisticRegression(featuresCol="fvec", labelCol="label", regParam=reg, elasticNetParam=mix,
-                                  standardization=False)
-    return MultilayerPerceptronClassifier(featuresCol="fvec", labelCol="label", seed=SEED,
-                                          layers=[max(d, 1), *s["layers"], 2], maxIter=s["max_iter"],
-                                          stepSize=s["step"])
+        est = LogisticRegression(featuresCol="fvec", labelCol="label", standardization=False)
+        mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5, "none": 0.0}
+        return est, [{est.regParam: 0.0 if s["penalty"] == "none" else 1.0 / (s["c"] * max(n, 1)),
+                      est.elasticNetParam: mix[s["penalty"]]} for s in settings]
+    est = MultilayerPerceptronClassifier(featuresCol="fvec", labelCol="label", seed=SEED)
+    return est, [{est.layers: [max(d, 1), *s["layers"], 2], est.maxIter: s["max_iter"], est.stepSize: s["step"]}
+                 for s in settings]
 
 
 def random_search_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled settings of tree, logistic and network models, each scored by 5-fold CV accuracy."""
+    """Sampled settings of tree, logistic and network models, each scored by 5-fold CV accuracy.
+
+    Each family is one cross-validation over its sampled param maps, so the
+    folds are split and cached once per family and fits run side by side.
+    """
     train, _, d = _model_data(spark, data_dir)
     folded = materialize(_with_folds(train), "review-folds")
     n = folded.count()
@@ -412,12 +417,10 @@ def random_search_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
     for family, (space, k) in FAMILY_SPACES.items():
         settings = _draw(space, k, SEED)
-        scores = []
-        for s in settings:
-            est = _family_estimator(family, s, n, d)
-            cv = CrossValidator(estimator=est, estimatorParamMaps=ParamGridBuilder().build(), foldCol="fold",
-                                numFolds=N_FOLDS, evaluator=evaluator, seed=SEED)
-            scores.append(float(cv.fit(folded).avgMetrics[0]))
+        est, grid = _family_grid(family, settings, n, d)
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=N_FOLDS,
+                            evaluator=evaluator, parallelism=4, seed=SEED)
+        scores = [float(m) for m in cv.fit(folded).avgMetrics]
         best = max(range(len(scores)), key=lambda i: (scores[i], -i))
         for i, (s, sc) in enumerate(zip(settings, scores)):
             rows.append((family, i + 1, json.dumps(s, sort_keys=True), sc, i == best))
