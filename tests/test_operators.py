@@ -115,3 +115,35 @@ def test_star_counts_on_a_table_ignore_repeats_and_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("2018-01-01", 5.0, 2), ("2018-02-01", 4.0, 1)]
+
+
+def test_rating_blocks_and_quarantine_match_brute_force(spark):
+    from sparkmine.sources import ratings as rs
+    files = {
+        "a.txt": ["1:", "10,3,2005-01-02", "", "11,6,2005-01-02", "2:", "12,4,2005/02/03", "x,4,2005-02-03"],
+        "b.txt": ["13,5,2005-03-04", "3:", " 14 , 2 , 2005-13-40 ", "15,1", "16,2,", "3:", "17,5,2006-01-01"],
+        "0.txt": ["9,5,2004-01-01"],
+    }
+    rows = [(f, i, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    blocked = rs.assign_blocks(rs.classify_rating_lines(lines), lines_per_bucket=2)
+    got = {(r["file_name"], r["line_no"]): (r["block_no"], r["movie_id"]) for r in blocked.collect()}
+    want, block, movie = {}, 0, None
+    for f, i, line in sorted(rows):
+        s = line.strip()
+        if s.endswith(":") and s[:-1].isdigit():
+            block, movie = block + 1, int(s[:-1])
+        want[(f, i)] = (block, movie)
+    assert got == want
+
+    records = rs.rating_records(lines)
+    reasons = {(r["file_name"], r["line_no"]): r["reason"] for r in records.collect()}
+    assert reasons == {
+        ("0.txt", 0): "before first header",
+        ("a.txt", 1): None, ("a.txt", 3): "bad rating", ("a.txt", 5): None, ("a.txt", 6): "bad customer id",
+        ("b.txt", 0): None, ("b.txt", 2): "bad date", ("b.txt", 3): "not three fields", ("b.txt", 4): None,
+        ("b.txt", 6): None,
+    }
+    kept = rs.valid_ratings(records).count()
+    set_aside = rs.quarantined_ratings(records).count()
+    assert kept + set_aside == records.count() == 10
