@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators import evaluation as ev
@@ -169,23 +169,37 @@ def _lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_tokens(clean: DataFrame, english: DataFrame, stop: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """``page_id, article_no, content_tokens, header_tokens`` of dictionary, non-stop, lemmatized tokens."""
+    """``page_id, article_no, content_tokens, header_tokens`` of dictionary, non-stop, lemmatized tokens.
+
+    The cleaned reviews are read once: both fields explode in one generator,
+    with one marker row per review so a review whose tokens are all dropped
+    still comes back (with the fallback token).  The word lists join as
+    lookups, and a single group by review puts the tokens back in order.
+    """
     keys = ["page_id", "article_no"]
-    docs = clean.select(*keys, tx.unicode_letter_tokens(F.col("content")).alias("content"),
-                        tx.unicode_letter_tokens(F.col("header")).alias("header"))
-    both = (docs.select(*keys, F.lit("content").alias("field"), F.posexplode("content").alias("pos", "token"))
-            .unionByName(docs.select(*keys, F.lit("header").alias("field"),
-                                     F.posexplode("header").alias("pos", "token"))))
-    kept = lookup_join(both, english.select(F.col("word").alias("token")).distinct(), "token", "left_semi")
-    kept = lookup_join(kept, stop.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
-    lem = lookup_join(kept, lemmas, "token", "left").select(*keys, "field", "pos",
-                                                             F.coalesce("lemma", "token").alias("tok"))
-    out = docs.select(*keys)
-    for field in ("content", "header"):
-        part = lem.where(F.col("field") == field)
-        lists = tx.regroup_tokens(part, docs, keys, "tok", f"{field}_tokens", empty_default=[FALLBACK_TOKEN])
-        out = out.join(lists, keys)
-    return out
+
+    def tagged(field: str) -> Column:
+        return F.transform(tx.unicode_letter_tokens(F.col(field)),
+                           lambda t, i: F.struct(F.lit(field).alias("field"), i.alias("pos"), t.alias("token")))
+
+    marker = F.array(F.struct(F.lit("").alias("field"), F.lit(-1).alias("pos"),
+                              F.lit(None).cast("string").alias("token")))
+    both = clean.select(*keys, F.inline(F.concat(marker, tagged("content"), tagged("header"))))
+    words = english.select(F.col("word").alias("token")).distinct().withColumn("is_word", F.lit(True))
+    stops = stop.select(F.col("word").alias("token")).distinct().withColumn("is_stop", F.lit(True))
+    looked = lookup_join(lookup_join(lookup_join(both, words, "token", "left"), stops, "token", "left"),
+                         lemmas, "token", "left")
+    kept = looked.where((F.col("field") == "") | (F.col("is_word") & F.col("is_stop").isNull()))
+    grouped = kept.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("field", "pos", F.coalesce("lemma", "token").alias("tok"))))
+        .alias("_s"))
+    fallback = F.array(F.lit(FALLBACK_TOKEN))
+
+    def field_list(field: str) -> Column:
+        toks = F.transform(F.filter("_s", lambda x: x["field"] == field), lambda x: x["tok"])
+        return F.when(F.size(toks) == 0, fallback).otherwise(toks).alias(f"{field}_tokens")
+
+    return grouped.select(*keys, field_list("content"), field_list("header"))
 
 
 def airline_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,8 +312,9 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = counts.join(df, "term").select(*keys, "term", (F.col("n") * (F.log(F.lit(1.0 + n_docs) / (F.col("df") + 1))
                                                                       + 1)).alias("w"))
-    norms = w.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return w.join(norms, keys).select(*keys, "term", (F.col("w") / F.col("norm")).alias("weight"))
+    # One shuffle by review; each window holds one review's distinct terms.
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*keys)))
+    return w.select(*keys, "term", (F.col("w") / norm).alias("weight"))
 
 
 def _doc_vectors(tokens: DataFrame, vectors: DataFrame, field: str, keys: list[str]) -> DataFrame:
