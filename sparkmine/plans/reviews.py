@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -138,7 +139,7 @@ class _Features:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.split = materialize(_split_ranked(spark, data_dir).select("review_id", "liked", "split"), "review-split")
+        self.data_dir = data_dir
         self.train = materialize(balanced_training_set(spark, data_dir), "review-train")
         clean = materialize(clean_review_text(spark, data_dir), "review-clean")
         counts = tx.term_counts(_terms(clean), ["review_id"], "terms")
@@ -146,13 +147,22 @@ class _Features:
         self.vocab = materialize(tx.top_terms(train_counts, VOCABULARY_SIZE).select("term"), "review-vocab")
         # The vocabulary has at most VOCABULARY_SIZE rows.
         self.counts = materialize(counts.join(F.broadcast(self.vocab), "term", "left_semi"), "review-term-counts")
-        self.n_train = self.train.count()
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return materialize(_split_ranked(self.spark, self.data_dir).select("review_id", "liked", "split"),
+                           "review-split")
+
+    @cached_property
+    def ranges(self) -> dict[str, tuple[float, float]]:
+        """Training min and max count per vocabulary term (min 0 when a review lacks the term)."""
+        n_train = self.train.count()
         stats = (self.counts.join(self.train.select("review_id"), "review_id", "left_semi")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("mn"), F.max("n").alias("mx")))
-        self.ranges = {r["term"]: (float(r["mn"]) if r["k"] == self.n_train else 0.0, float(r["mx"]))
-                       for r in stats.collect()}
+        ranges = {r["term"]: (float(r["mn"]) if r["k"] == n_train else 0.0, float(r["mx"])) for r in stats.collect()}
         for t in [r["term"] for r in self.vocab.collect()]:
-            self.ranges.setdefault(t, (0.0, 0.0))
+            ranges.setdefault(t, (0.0, 0.0))
+        return ranges
 
     def scaled(self) -> DataFrame:
         """``review_id, term, value`` for every labelled review and vocabulary term with value != 0."""
