@@ -104,10 +104,11 @@ def stratified_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minority-class training reviews and as many majority ones by hash rank."""
     ranked = materialize(_split_ranked(spark, data_dir), "review-split")
-    test_counts = {r["liked"]: r["t"] for r in ranked.groupBy("liked").agg(
-        F.count_if(F.col("split") == "test").alias("t")).collect()}
+    per_class = ranked.groupBy("liked").agg(F.count_if(F.col("split") == "test").alias("t"),
+                                            F.count_if(F.col("split") == "rest").alias("n")).collect()
+    test_counts = {r["liked"]: r["t"] for r in per_class}
+    sizes = {r["liked"]: r["n"] for r in per_class if r["n"] > 0}
     rest = ranked.where(F.col("split") == "rest")
-    sizes = {r["liked"]: r["n"] for r in rest.groupBy("liked").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return rest.select("review_id", "liked")
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
