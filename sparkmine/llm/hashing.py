@@ -131,11 +131,9 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), sizes)
     at = np.arange(bounds[-1]) - bounds[text] + words.bounds[text]
     whole = counts[text] >= n
-    out = np.empty(len(at), np.uint64)
+    out = np.zeros(len(at), np.uint64)
     out[whole] = rolled[at[whole]]
-    for i in np.flatnonzero(~whole):
-        h = np.uint64(0)
-        for w in words.hashes[at[i]: words.bounds[text[i] + 1]]:
-            h = mix(h + w + np.uint64(n + 1))
-        out[i] = h
+    for k in range(n - 1):
+        longer = np.flatnonzero(~whole & (counts[text] > k))
+        out[longer] = mix(out[longer] + words.hashes[at[longer] + k] + np.uint64(n + 1))
     return out, bounds
