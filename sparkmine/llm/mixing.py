@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,25 +44,33 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume:
             .drop("_weight", "_room", "_level"))
 
 
-def mixing_plan(docs: DataFrame, key: str = "doc_id", weights: tuple[int, ...] = WEIGHTS, volume: float = 1.5,
-                most: float = 2.0, seed: int = 11) -> DataFrame:
-    """How often to repeat each document so that its source meets its target: (key, size, source_size, target, copies).
+def with_copies(docs: DataFrame, key: str = "doc_id", weights: tuple[int, ...] = WEIGHTS, volume: float = 1.5,
+                most: float = 2.0, seed: int = 11, out: str = "mix") -> DataFrame:
+    """Add ``out`` to ``docs``: (size, source_size, target, copies), where ``copies`` says how often to take the row.
 
     A document is taken ``floor(rate)`` times, and once more with the rest of
-    the rate as probability, decided by a hash of its key: reruns agree.  Equal
-    rows get equal decisions.  A null source is a source of its own; texts
-    without words are kept by the same rule and add nothing.  A source without any words has rate 0.
+    the rate as probability, decided by a hash of its key and text: reruns agree,
+    and equal rows get equal decisions.  A null source is a source of its own.  Texts without words are
+    treated alike and add nothing; a source without any words has rate 0.
     """
-    sized = docs.select(key, "source", word_count().alias("size"))
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, volume, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    joined = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    return joined.select(key, "size", "source_size", "target",
-                         (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long").alias("copies"))
+    sizes = docs.select("source", word_count().alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    # One row per source.  As a written table its size is known, so Spark can decide whether to broadcast it.
+    sources = materialize(source_targets(sizes, weights, volume, most), "source-targets").select(
+        F.struct(F.col("source").alias("name"), "source_size", "target").alias("_source"))
+    rate = F.when(F.col("_source.source_size") > 0, F.col("_source.target") / F.col("_source.source_size")).otherwise(F.lit(0.0))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("text")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long").alias("copies")
+    joined = docs.join(sources, docs["source"].eqNullSafe(F.col("_source.name")))
+    return joined.withColumn(out, F.struct(word_count().alias("size"), "_source.source_size", "_source.target", copies)).drop("_source")
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+    """``docs`` as the mix takes them: thinned or repeated rows, numbered from 1 in ``copy``."""
+    planned = with_copies(docs, key, out="_mix", **settings)
+    return planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_mix.copies")))).where("copy > 0").drop("_mix")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, source target and words taken of every document in a mix of one and a half times the corpus."""
-    plan = mixing_plan(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    plan = with_copies(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return plan.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
