@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.components import connected_components
@@ -15,95 +15,95 @@ from sparkmine.sources.tables import read_table
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 # Hashes that differ in at most DISTANCE bits agree in at least two of BLOCKS blocks.
-DISTANCE, BLOCKS = 3, 5
+DISTANCE, BLOCKS = 2, 4
 # Seven-bit counters, eight to a number, can add up this many words.
 MOST_FEATURES = 126
 LANES = 0x0101010101010101
+SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"
 
 
-def normalised(text: Column) -> Column:
-    """Lower-case words between single spaces; digits, punctuation and spacing make no difference.  Line ends stay."""
-    return F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x60\x7B-\x7F]+", " ")
+def line_words(line: Column) -> Column:
+    """Words of a lower-case line; digits, punctuation and spacing make no difference."""
+    return F.array_remove(F.split(line, SEPARATORS), "")
 
 
-def simhash(words: Column) -> Column:
-    """64-bit SimHash of an array of words: bit ``i`` is set if it is set in the hashes of over half of them.
-
-    Eight bits at a time are counted in the bytes of one number.  Of a line with
-    more than ``MOST_FEATURES`` words, equal runs of words are hashed instead of single words.
-    """
+def hashed_features(words: Column) -> Column:
+    """What a line's SimHash counts: its words, or for a line of many words as many equal runs of words as can be counted."""
     run = F.ceil(F.size(words) / MOST_FEATURES).cast("int")
     runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / run).cast("int")),
                        lambda i: F.array_join(F.slice(words, i * run + 1, run), " "))
-    features = F.when(F.size(words) > MOST_FEATURES, runs).otherwise(words)
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"c{i}") for i in range(8)])
+    return F.when(F.size(words) > MOST_FEATURES, runs).otherwise(words)
 
-    def count(total: Column, word: Column) -> Column:
-        h = F.xxhash64(word)
-        return F.struct(*[(total[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES))).alias(f"c{i}")
-                          for i in range(8)])
 
-    def majority(total: Column) -> Column:
-        raised = (63 - F.floor(F.size(features) / 2)) * F.lit(LANES)
-        bits = [F.shiftleft(F.shiftrightunsigned((total[f"c{i}"] + raised).bitwiseAND(F.lit(LANES << 6)), 6), i)
-                for i in range(8)]
-        return reduce(Column.bitwiseOR, bits)
+def with_simhash(features: DataFrame, keys: list[str]) -> DataFrame:
+    """64-bit SimHash of each group of (``keys``, feature) rows: a bit is set if it is in the hashes of over half of them.
 
-    return F.aggregate(features, zero, count, majority)
+    Eight bits at a time are counted in the bytes of one number.
+    """
+    h = F.xxhash64("feature")
+    counts = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES))).alias(f"_c{i}") for i in range(8)]
+    raised = (63 - F.floor(F.col("_n") / 2)) * F.lit(LANES)
+    bits = [F.shiftleft(F.shiftrightunsigned((F.col(f"_c{i}") + raised).bitwiseAND(F.lit(LANES << 6)), 6), i) for i in range(8)]
+    return features.groupBy(*keys).agg(F.count("*").alias("_n"), *counts).select(*keys, reduce(Column.bitwiseOR, bits).alias("sim"))
 
 
 def block_keys(sim: Column) -> Column:
     """One key for every pair of the hash's blocks; hashes within ``DISTANCE`` bits share at least one key."""
-    edges = [round(64 * i / BLOCKS) for i in range(BLOCKS + 1)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    pairs = [masks[a] | masks[b] for a, b in combinations(range(BLOCKS), 2)]
+    width = 64 // BLOCKS
+    masks = [((1 << width) - 1) << (width * i) for i in range(BLOCKS)]
+    pairs = [a | b for a, b in combinations(masks, 2)]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in pairs]
     return F.array(*[F.xxhash64(F.lit(i), sim.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
 
 
+def similar_lines(distinct: DataFrame) -> DataFrame:
+    """Pairs (a, b) of (line_hash, sim) rows that share blocks of their SimHash and differ in at most ``DISTANCE`` bits.
+
+    Within a shared block, lines stand in the order of their SimHash, and each
+    is paired with the one before it and with the first: a block of any size gives two pairs a line, not all pairs.
+    """
+    order = Window.partitionBy("block").orderBy("sim", "line_hash")
+    line = F.struct("line_hash", "sim")
+    keyed = distinct.select("line_hash", "sim", F.explode(block_keys(F.col("sim"))).alias("block"))
+    met = keyed.select("line_hash", "sim", F.lag(line).over(order).alias("before"), F.first(line).over(order).alias("first"))
+    met = met.where("before IS NOT NULL").select("line_hash", "sim", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    return (met.where(F.bit_count(F.col("sim").bitwiseXOR(F.col("other.sim"))) <= DISTANCE)
+            .select(F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b")).distinct())
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to drop: (doc, text_hash, places), where ``doc`` is the document's key and places count its lines from 0.
 
     Lines of fewer than ``LEAST_WORDS`` words are never dropped.  Lines are one
-    group if they are equal once normalised, or if their SimHashes differ in at
-    most ``DISTANCE`` bits and their edit similarity is at least ``SIMILARITY``; groups grow
-    over such links.  The first occurrence, by key and place, stays.  Lines that share a block of
-    the hash are compared with the two at the ends of that block, not with each other, so a block may be of any size.
+    group if they have the same words, or if their SimHashes differ in at most
+    ``DISTANCE`` bits and their edit similarity is at least ``SIMILARITY``; groups grow
+    over such links.  The first occurrence, by key and place, stays.
     """
-    content = F.col(text).alias("content")
-    lines = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(normalised(F.col(text)), "\n")).alias("place", "line"))
-    lines = lines.select("doc", "text_hash", "place", F.trim("line").alias("line")).withColumn("words", F.split("line", " "))
-    lines = materialize(lines.where(F.size("words") >= LEAST_WORDS).select(
-        "doc", "text_hash", "place", F.xxhash64("line").alias("line_hash"), simhash(F.col("words")).alias("sim")), "lines")
+    rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.lower(text).alias("content"))
+    # Words are split inside the generator, whose output is a column that later steps read instead of splitting again.
+    words = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), line_words))
+                        .alias("place", "words")).where(F.size("words") >= LEAST_WORDS)
+    # The line's hash is taken before its words become rows, or every row would hash the whole line again.
+    hashed = words.select("doc", "text_hash", "place", F.xxhash64("words").alias("line_hash"),
+                          hashed_features(F.col("words")).alias("features"))
+    features = hashed.select("doc", "text_hash", "place", "line_hash", F.explode("features").alias("feature"))
+    lines = materialize(with_simhash(features, ["doc", "text_hash", "place", "line_hash"]), "lines")
     where = F.struct("doc", "text_hash", "place")
-    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.first("sim").alias("sim"),
+    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.min("sim").alias("sim"),
                                                           F.count("*").alias("n")), "distinct-lines")
-
-    entry = F.struct("line_hash", "sim", "first")
-    keyed = distinct.select("line_hash", "sim", "first", F.explode(block_keys(F.col("sim"))).alias("block"))
-    ends = keyed.groupBy("block").agg(F.min(entry).alias("low"), F.max(entry).alias("high")).where("low.line_hash < high.line_hash")
-    met = keyed.join(ends, "block").select("line_hash", "sim", "first", F.explode(F.array("low", "high")).alias("other"))
-    pairs = materialize(met.where((F.col("line_hash") != F.col("other.line_hash"))
-                                  & (F.bit_count(F.col("sim").bitwiseXOR(F.col("other.sim"))) <= DISTANCE))
-                        .select(F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b"),
-                                F.when(F.col("line_hash") < F.col("other.line_hash"), F.col("first")).otherwise(F.col("other.first")).alias("a_first"),
-                                F.when(F.col("line_hash") < F.col("other.line_hash"), F.col("other.first")).otherwise(F.col("first")).alias("b_first"))
-                        .dropDuplicates(["a", "b"]), "line-pairs")
-
-    wanted = (pairs.select(F.col("a").alias("line_hash"), F.col("a_first").alias("at"))
-              .union(pairs.select("b", "b_first")).dropDuplicates(["line_hash"]))
-    places = wanted.groupBy("at.doc", "at.text_hash").agg(F.collect_set(F.struct("line_hash", "at.place")).alias("wanted"))
-    texts = (docs.select(F.col(key).alias("own"), content, F.xxhash64(text).alias("own_hash"))
-             .join(places, F.col("own").eqNullSafe(F.col("doc")) & (F.col("own_hash") == F.col("text_hash")))
-             .select(F.split(normalised(F.col("content")), "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", F.trim(F.element_at("all", F.col("want.place") + 1)).alias("line")).dropDuplicates(["line_hash"]))
-    texts = materialize(texts, "line-texts")
+    pairs = materialize(similar_lines(distinct), "line-pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct().join(distinct, "line_hash")
+    places = wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
+    texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
+             .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
+             .select("want.line_hash", F.array_join(line_words(F.element_at("all", F.col("want.place") + 1)), " ").alias("line")))
+    texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
     both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
             .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
-    longest = F.greatest(F.length("a_line"), F.length("b_line"))
-    alike = F.expr(f"levenshtein(a_line, b_line, cast(floor(greatest(length(a_line), length(b_line)) * {1 - SIMILARITY:.4f}) as int))") >= 0
-    near = F.abs(F.length("a_line") - F.length("b_line")) <= longest * (1 - SIMILARITY)
-    groups = connected_components(both.where(near).where(alike).select("a", "b"))
+    most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
+    alike = both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most AND levenshtein(a_line, b_line, most) >= 0")
+    groups = connected_components(alike.select("a", "b"))
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(
         "line_hash", "first", "n", F.coalesce("component", "line_hash").alias("component"))
@@ -113,20 +113,27 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             .groupBy("doc", "text_hash").agg(F.array_sort(F.collect_set("place")).alias("places")))
 
 
+def with_repeated_lines(docs: DataFrame, key: str, text: str, out: str) -> DataFrame:
+    """Add ``out``: the numbers of the lines to drop from each text, or null.  Rows with equal key and text are one document."""
+    found = repeated_lines(docs, key, text).select(F.struct(F.col("doc").alias("doc"), "text_hash", "places").alias("_found"))
+    same = F.col(key).eqNullSafe(F.col("_found.doc")) & (F.xxhash64(text) == F.col("_found.text_hash"))
+    return docs.join(found, same, "left").withColumn(out, F.col("_found.places")).drop("_found")
+
+
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", dropped: str = "dropped_lines") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, and in ``dropped`` how many each text lost.
 
-    Texts without such lines, null and empty ones included, stay as they are.
-    Rows with equal key and text count as one document and lose the same lines.  All other columns are kept.
+    Texts without such lines, null and empty ones included, stay as they are, and so do all other columns.
     """
-    found = repeated_lines(docs, key, text).select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("places").alias("_places"))
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    found = with_repeated_lines(docs, key, text, "_places")
     lines = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("_places", place))
     kept = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))
-    return joined.select(*[kept.alias(c) if c == text else docs[c] for c in docs.columns if c != dropped],
-                         F.coalesce(F.size("_places"), F.lit(0)).alias(dropped))
+    return found.withColumns({text: kept, dropped: F.coalesce(F.size("_places"), F.lit(0))}).drop("_places")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its repeated lines, with the number of lines dropped."""
-    return without_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """For every document the numbers, from 0, of its lines that stand elsewhere already, and how many these are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_repeated_lines(docs, "doc_id", "text", "repeated_lines")
+    places = F.coalesce("repeated_lines", F.array().cast("array<int>"))
+    return found.select("doc_id", places.alias("repeated_lines"), F.size(places).alias("n_repeated"))
