@@ -79,9 +79,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``DISTANCE`` bits and their edit similarity is at least ``SIMILARITY``; groups grow
     over such links.  The first occurrence, by key and place, stays.
     """
-    rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.lower(text).alias("content"))
+    rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("content"))
     # Words are split inside the generator, whose output is a column that later steps read instead of splitting again.
-    words = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), line_words))
+    words = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split(F.lower("content"), "\n"), line_words))
                         .alias("place", "words")).where(F.size("words") >= LEAST_WORDS)
     # The line's hash is taken before its words become rows, or every row would hash the whole line again.
     hashed = words.select("doc", "text_hash", "place", F.xxhash64("words").alias("line_hash"),
@@ -97,12 +97,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     places = wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
     texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
              .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", F.array_join(line_words(F.element_at("all", F.col("want.place") + 1)), " ").alias("line")))
+             .select("want.line_hash", F.array_join(line_words(F.lower(F.element_at("all", F.col("want.place") + 1))), " ").alias("line")))
     texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
     both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
             .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
     most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
-    alike = both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most AND levenshtein(a_line, b_line, most) >= 0")
+    # Most pairs differ in little, which a narrow comparison finds at a tenth of the cost of the full one.
+    alike = both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most").where(
+        "CASE WHEN levenshtein(a_line, b_line, most div 10) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END")
     groups = connected_components(alike.select("a", "b"))
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(

@@ -147,7 +147,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = materialize(clusters.join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node"), "members")
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    texts = rows.join(members.select(F.col("node").alias("id"), "component"), "id").dropDuplicates(["id"])
+    # The members grow with the corpus, so this join shuffles at every size.
+    texts = rows.join(members.select(F.col("node").alias("id"), "component").hint("merge"), "id").dropDuplicates(["id"])
     sets = (texts.join(blocks, "component")
             .select("id", "component", "n_blocks", F.pmod(F.xxhash64("id"), "n_blocks").cast("int").alias("block"), "text")
             .select("id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
