@@ -40,8 +40,9 @@ class Words(NamedTuple):
 
 
 def byte_table(separators: bytes) -> np.ndarray:
-    """Map each byte to itself, A-Z to a-z, and ``separators`` (and byte 0) to 0."""
+    """Map each byte to itself, A-Z to a-z, ``separators`` to 0, and a byte 0 that belongs to words to 255, which UTF-8 lacks."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[65:91] += 32
     table[list(separators)] = 0
     return table
