@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,12 @@ from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 24
 
 SEGMENT = np.dtype([("anchor", "<u8"), ("window", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
 STRING = np.dtype([("string", "<u8"), ("doc", "<i8"), ("start", "<i4")])
+RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("n", "<i4"), ("open", "?")])
+PACKED = "bucket int, entries binary"
 RANGES = "doc long, found array<int>, open array<int>"
 
 
@@ -60,11 +62,11 @@ def segments(texts: Slice, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _packed(entries: np.ndarray, key: str, buckets: int) -> pa.RecordBatch:
-    """Entries dealt out by their key, as one row per bucket; each field's bytes stand together, so they compress."""
-    bucket = (entries[key] >> np.uint64(40)) % np.uint64(buckets)
-    entries = entries[np.argsort(bucket, kind="stable")]
-    bounds = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+def _packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Entries dealt out by their hashed keys, one row per bucket; each field's bytes stand together, so they compress."""
+    bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    entries, bounds = entries[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [(b, b"".join(entries[x:y][name].tobytes() for name in entries.dtype.names))
             for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
     return pa.record_batch([pa.array([b for b, _ in rows], pa.int32()), pa.array([p for _, p in rows], pa.binary())], ["bucket", "entries"])
@@ -81,37 +83,43 @@ def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _by_document(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, is_open: np.ndarray) -> pa.Table:
-    """(start, count) pairs of settled and of open string starts, one row per document."""
-    names, which = np.unique(docs, return_inverse=True)
-    columns = [pa.array(names, pa.int64())]
-    for chosen in (~is_open, is_open):
-        order = np.flatnonzero(chosen)[np.argsort(which[chosen], kind="stable")]
-        pairs = np.stack([starts[order], counts[order]], axis=1).astype(np.int32).ravel()
-        columns.append(pa.ListArray.from_arrays(2 * np.searchsorted(which[order], np.arange(len(names) + 1)).astype(np.int32), pairs))
-    return pa.table(columns, ["doc", "found", "open"])
+def _runs(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, is_open: np.ndarray | bool) -> np.ndarray:
+    out = np.zeros(len(docs), RUN)
+    out["doc"], out["start"], out["n"], out["open"] = docs, starts, counts, is_open
+    return out
 
 
-def settle_segments(group: pa.Table) -> pa.Table:
+def settle_segments(e: np.ndarray) -> np.ndarray:
     """Segments that an earlier document has word for word are found; those with a different one beside them stay open."""
-    e = np.sort(_unpacked(group["entries"], SEGMENT), order=["anchor", "window", "doc"])
+    e = e[np.lexsort((e["doc"], e["window"], e["anchor"]))]
     new_anchor = np.append(True, e["anchor"][1:] != e["anchor"][:-1])
     new_window = new_anchor | np.append(True, e["window"][1:] != e["window"][:-1])
     anchor, first = np.cumsum(new_anchor) - 1, np.flatnonzero(new_window)[np.cumsum(new_window) - 1]
     begins = np.flatnonzero(new_anchor)
-    several = (np.maximum.reduceat(e["doc"], begins) > np.minimum.reduceat(e["doc"], begins)) & (np.add.reduceat(new_window, begins) > 1)
+    several = (np.maximum.reduceat(e["doc"], begins) > np.minimum.reduceat(e["doc"], begins)) & (np.add.reduceat(new_window, begins, dtype=np.int64) > 1)
     found = e["doc"] > e["doc"][first]
     is_open = ~found & several[anchor]
     told = found | is_open
-    return _by_document(e["doc"][told], e["start"][told], e["n"][told], is_open[told])
+    return _runs(e["doc"][told], e["start"][told], e["n"][told], is_open[told])
 
 
-def settle_strings(group: pa.Table) -> pa.Table:
+def settle_strings(e: np.ndarray) -> np.ndarray:
     """Single strings that an earlier document holds too."""
-    e = np.sort(_unpacked(group["entries"], STRING), order=["string", "doc"])
+    e = e[np.lexsort((e["doc"], e["string"]))]
     new = np.append(True, e["string"][1:] != e["string"][:-1])
     e = e[e["doc"] > e["doc"][np.flatnonzero(new)[np.cumsum(new) - 1]]]
-    return _by_document(e["doc"], e["start"], np.ones(len(e), np.int32), np.zeros(len(e), bool))
+    return _runs(e["doc"], e["start"], 1, False)
+
+
+def ranges_by_document(group: pa.Table) -> pa.Table:
+    """(start, count) pairs of found and of open string starts, one row per document."""
+    runs = _unpacked(group["entries"], RUN)
+    runs = runs[np.argsort(runs["doc"], kind="stable")]
+    names, columns = np.unique(runs["doc"]), []
+    for chosen in (runs[~runs["open"]], runs[runs["open"]]):
+        bounds = np.append(np.searchsorted(chosen["doc"], names), len(chosen))
+        columns.append(pa.ListArray.from_arrays(2 * bounds.astype(np.int32), np.stack([chosen["start"], chosen["n"]], axis=1).ravel()))
+    return pa.table([pa.array(names, pa.int64()), *columns], ["doc", "found", "open"])
 
 
 def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,7 +135,7 @@ def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         for batch in batches:
             names = batch["doc"].to_numpy()
             for part in slices(batch["text"], 4 << 20):
-                yield _packed(segments(part, names[part.first: part.first + len(part.offsets) - 1]), "anchor", buckets)
+                yield _packed(found := segments(part, names[part.first: part.first + len(part.offsets) - 1]), found["anchor"], buckets)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,13 +151,19 @@ def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                 out = np.zeros(fits.sum(), STRING)
                 out["string"] = _hashes(_prefix_sums(part.data), at[fits], at[fits] + LENGTH) if len(out) else 0
                 out["doc"], out["start"] = names[part.first + owner[fits]], starts[fits]
-                yield _packed(out, "string", buckets)
+                yield _packed(out, out["string"], buckets)
+
+    def settled(entries: DataFrame, kind: np.dtype, settle: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Settle each bucket of entries, then bring together what was learned about each document."""
+        def one(group: pa.Table) -> pa.Table:
+            runs = settle(_unpacked(group["entries"], kind))
+            return pa.Table.from_batches([_packed(runs, mix(runs["doc"].astype(np.uint64)), buckets)])
+
+        return entries.groupBy("bucket").applyInArrow(one, PACKED).groupBy("bucket").applyInArrow(ranges_by_document, RANGES)
 
-    packed = "bucket int, entries binary"
-    whole = texts.mapInArrow(cut, packed).groupBy("bucket").applyInArrow(settle_segments, RANGES)
-    whole = materialize(whole.groupBy("doc").agg(F.flatten(F.collect_list("found")).alias("found"), F.flatten(F.collect_list("open")).alias("open")), "segments")
-    spread = texts.join(whole.where(F.size("open") > 0).select("doc", "open").hint("merge"), "doc")
-    rest = spread.select("doc", "text", "open").mapInArrow(single, packed).groupBy("bucket").applyInArrow(settle_strings, RANGES)
+    whole = materialize(settled(texts.mapInArrow(cut, PACKED), SEGMENT, settle_segments), "segments")
+    spread = texts.join(whole.where(F.size("open") > 0).select("doc", "open").hint("merge"), "doc").select("doc", "text", "open")
+    rest = settled(spread.mapInArrow(single, PACKED), STRING, settle_strings)
     found = whole.select("doc", "found").union(rest.select("doc", "found")).groupBy("doc").agg(F.flatten(F.collect_list("found")).alias("found"))
     return docs.join(found.hint("merge"), F.col(key) == F.col("doc"), "left").drop("doc")
 
