@@ -57,8 +57,7 @@ def fit_on_shards(sample: DataFrame, key: str, extract: Callable[[Slice], Featur
 
     ``train`` gets the current parameters, the features of a shard's texts and
     their labels, and returns new parameters.  A shard has about ``shard_rows``
-    rows, so a bounded sample sends few parameter arrays of fixed size to the
-    driver.  Without any labelled row the start values are returned.
+    rows; the driver gets only their average, whose size is fixed.  Without any labelled row the start values are returned.
     """
     @F.arrow_udf("array<struct<i: int, v: float>>")
     def features_of(text: pa.Array) -> pa.Array:
@@ -86,10 +85,15 @@ def fit_on_shards(sample: DataFrame, key: str, extract: Callable[[Slice], Featur
             pairs = lists.flatten()
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
             found = Features(bounds, pairs.field("i").to_numpy(), pairs.field("v").to_numpy().astype(np.float64))
-            new = train(sent.value, found, rows["label"].to_numpy())
-            yield pa.record_batch([pa.array([new.astype(np.float32).tobytes()], pa.binary())], ["parameters"])
-
-        fitted = table.mapInArrow(fit, "parameters binary").collect()
-        if fitted:
-            parameters = np.mean([np.frombuffer(r.parameters, np.float32) for r in fitted], axis=0).reshape(start.shape)
+            new = train(sent.value, found, rows["label"].to_numpy()).ravel()
+            used = np.flatnonzero(new)
+            yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(new[used], 1.0))], ["i", "v"])
+
+        # Parameters are added up on the executors; number -1 counts the shards.
+        sums = table.mapInArrow(fit, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toArrow()
+        at, total = sums["i"].to_numpy(), sums["v"].to_numpy()
+        if len(at):
+            parameters = np.zeros(start.size)
+            parameters[at[at >= 0]] = total[at >= 0] / total[at < 0]
+            parameters = parameters.reshape(start.shape)
     return parameters
