@@ -102,9 +102,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
             .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
     most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
-    # Most pairs differ in little, which a narrow comparison finds at a tenth of the cost of the full one.
+    # Most pairs differ in little, which a narrow comparison finds at a quarter of the cost of the full one.
     alike = both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most").where(
-        "CASE WHEN levenshtein(a_line, b_line, most div 10) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END")
+        "CASE WHEN levenshtein(a_line, b_line, most div 4) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END")
     groups = connected_components(alike.select("a", "b"))
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(
