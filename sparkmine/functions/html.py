@@ -7,25 +7,23 @@ character references decoded in one pass.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded by ``decode_entities`` (name without & and ;, character).
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "copy": "©",
-    "reg": "®", "trade": "™", "hellip": "…", "mdash": "—", "ndash": "–",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”", "laquo": "«",
-    "raquo": "»", "eacute": "é", "egrave": "è", "agrave": "à", "ccedil": "ç",
-    "uuml": "ü", "ouml": "ö", "auml": "ä", "szlig": "ß", "euro": "€",
-    "pound": "£", "deg": "°", "middot": "·", "bull": "•",
-}
+# Named character references decoded by ``decode_entities`` (name without & and ;, character): the standard names of HTML 4.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": '\xa0'}
 
 _ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
 def _codepoint_char(hex_digits: Column) -> Column:
-    """The character of a hexadecimal code point (UTF-32 decoding of its four bytes)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    """The character of a hexadecimal code point (UTF-32 decoding of its four bytes); U+FFFD for numbers that are none."""
+    digits = F.upper(F.regexp_replace(hex_digits, "^0+", ""))
+    code = F.lpad(digits, 8, "0")
+    valid = (F.length(digits).between(1, 6)) & (code <= "0010FFFF") & ~code.between("0000D800", "0000DFFF")
+    return F.decode(F.unhex(F.when(valid, code).otherwise("0000FFFD")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:
@@ -37,7 +35,7 @@ def decode_entities(text: Column) -> Column:
     refs = F.regexp_extract_all(text, F.lit(_ENTITY), 1)
 
     def one(ref: Column) -> Column:
-        hexa = F.when(ref.startswith("#x") | ref.startswith("#X"), F.substring(ref, 3, 16))
+        hexa = F.when(ref.startswith("#x") | ref.startswith("#X"), F.substring(ref, 3, 1000))
         dec = F.when(ref.startswith("#") & ~(ref.startswith("#x") | ref.startswith("#X")),
                      F.conv(F.substring(ref, 2, 16), 10, 16))
         code = F.coalesce(hexa, dec)

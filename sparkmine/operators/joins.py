@@ -1,21 +1,14 @@
-"""Joins whose small side is broadcast only behind a size check."""
+"""Joins with lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count of a lookup side that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a lookup table.
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows.
-
-    Above the limit the join stays a shuffle join, which adaptive execution
-    can still split when keys are skewed.
+    Spark broadcasts the lookup side if its measured size in bytes is below the
+    session's limit; otherwise adaptive execution splits keys that are skewed.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(small, on, how)

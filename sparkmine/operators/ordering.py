@@ -31,6 +31,8 @@ def value_buckets(df: DataFrame, col: str, n_buckets: int | None = None,
     if probs:
         row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q")).first()
         cuts = sorted({float(x) for x in (row["q"] or []) if x is not None})
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf")] + cuts + [float("inf")]
     tmp = f"{out}_v"
     withv = df.withColumn(tmp, F.col(col).cast("double"))
@@ -95,8 +97,10 @@ def backfill(df: DataFrame, col: str, order_col: str, part_cols: list[str] | Non
     """
     part_cols = part_cols or []
     b = value_buckets(df, order_col, n_buckets)
-    after = Window.partitionBy(*part_cols, "_bucket").orderBy(order_col).rowsBetween(0, Window.unboundedFollowing)
-    local = b.withColumn("_next", F.first(col, ignorenulls=True).over(after))
+    # From the end backwards, so that each row only adds to what the row before it has seen.
+    backwards = (Window.partitionBy(*part_cols, "_bucket").orderBy(F.col(order_col).desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = b.withColumn("_next", F.last(col, ignorenulls=True).over(backwards))
     firsts = (b.where(F.col(col).isNotNull()).groupBy(*part_cols, "_bucket")
               .agg(F.min_by(col, order_col).alias("_first")))
     buckets = b.select(*part_cols, "_bucket").distinct()

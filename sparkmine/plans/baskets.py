@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators import itemsets as its
 from sparkmine.sources.tables import read_table
-from sparkmine.sources.text_tables import CSV_FIELD_PATTERN, read_baskets
+from sparkmine.sources.text_tables import read_baskets
 
 # Itemset size of the combination job and support threshold of the pair job.
 ITEMSET_SIZE = 3
 PAIR_MIN_SUPPORT = 0.002
 
 _FIELD = "regexp_replace(f, '^\\s+|\\s+$', '', 'g')"
+# A field, quoted or not, with the comma after it.
+_FIELD_AND_COMMA = r'(\s*"(?:[^"]|"")*"\s*|[^,]*),'
 BASKETS_SQL = f"""
 WITH raw AS (
   SELECT line_no AS basket_id,
     CASE WHEN regexp_replace(line, '^\\s+|\\s+$', '', 'g') = '' THEN []::VARCHAR[]
-         ELSE list_transform(regexp_extract_all(line, '{CSV_FIELD_PATTERN}', 1), lambda f: {_FIELD}) END AS fs
+         ELSE list_transform(regexp_extract_all(line || ',', '{_FIELD_AND_COMMA}', 1), lambda f: {_FIELD}) END AS fs
   FROM basket_lines
 ),
 baskets AS (
   SELECT basket_id, list_transform(fs, lambda t:
     CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"')
-         THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE t END) AS items
+         THEN regexp_replace(replace(substr(t, 2, length(t) - 2), '""', '"'), '^\\s+|\\s+$', '', 'g') ELSE t END) AS items
   FROM raw
 )
 """

@@ -357,14 +357,16 @@ def passenger_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(losses)], "step int, loss double")
 
 
-def passenger_logistic_gd_report(spark: SparkSession, data_dir: str) -> tuple[list[float], DataFrame]:
-    """Final weights (bias first) and train / test accuracy with prediction h > 0.5."""
-    theta, _ = fit_gradient_descent(spark, data_dir)
+def passenger_logistic_gd_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final gradient-descent weights, bias first, beside the accuracy on training and test passengers."""
     m = passenger_model_matrix(spark, data_dir)
-    h = md.logistic_probability("features", theta)
-    acc = m.groupBy("manifest").agg(
-        F.avg((F.when(h > 0.5, 1).otherwise(0) == F.col("label")).cast("double")).alias("accuracy"))
-    return [float(t) for t in theta], acc
+    schema = "position int, weight double, train_accuracy double, test_accuracy double"
+    if m.where(F.col("manifest") == "train").isEmpty():
+        return spark.createDataFrame([], schema)
+    theta, _ = fit_gradient_descent(spark, data_dir)
+    right = (F.when(md.logistic_probability("features", theta) > 0.5, 1).otherwise(0) == F.col("label")).cast("double")
+    share = m.agg(*[F.avg(F.when(F.col("manifest") == name, right)) for name in ("train", "test")]).first()
+    return spark.createDataFrame([(i, float(w), *share) for i, w in enumerate(theta)], schema)
 
 
 def passenger_mlp(spark: SparkSession, data_dir: str) -> DataFrame:

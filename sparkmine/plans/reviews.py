@@ -284,7 +284,7 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     n = train.count()
     models = {
         "gaussian_nb": NaiveBayes(featuresCol="fvec", labelCol="label", modelType="gaussian"),
-        "random_forest": RandomForestClassifier(featuresCol="fvec", labelCol="label", numTrees=250,
+        "random_forest": RandomForestClassifier(featuresCol="fvec", labelCol="label", numTrees=250, maxDepth=30,
                                                 minInstancesPerNode=4, featureSubsetStrategy="0.5", seed=SEED),
         "decision_tree": DecisionTreeClassifier(featuresCol="fvec", labelCol="label", maxDepth=30, impurity="gini",
                                                 seed=SEED),
@@ -339,7 +339,7 @@ FOREST_SPACE = {
 }
 N_FOREST_SETTINGS = 14
 N_FOLDS = 5
-SEARCH_TREES = 50
+SEARCH_TREES = 100
 
 
 def _draw(space: dict, k: int, seed: int) -> list[dict]:
@@ -459,7 +459,7 @@ def forest_oob_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                     16, 10).cast("double") + 0.5) / float(1 << 52)
         weight = _poisson1(u)
         sample = train.withColumn("w", weight)
-        model = RandomForestClassifier(featuresCol="fvec", labelCol="label", weightCol="w", numTrees=OOB_STEP,
+        model = RandomForestClassifier(featuresCol="fvec", labelCol="label", weightCol="w", numTrees=OOB_STEP, maxDepth=30,
                                        bootstrap=False, featureSubsetStrategy="sqrt", seed=SEED + b).fit(
             sample.where(F.col("w") > 0))
         oob = model.transform(sample.where(F.col("w") == 0)).select(

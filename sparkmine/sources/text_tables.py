@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.strings import strip_ws
 
-# One CSV field: a double-quoted field (quotes doubled inside, optional blanks
-# around it) or any run of non-commas.  Each match starts at the line start or
-# after a separating comma.
-CSV_FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+# One CSV field and the comma that ends it: a double-quoted field (quotes doubled inside, optional blanks
+# around it) or any run of non-commas.  Possessive repeats keep long fields from using up the stack.
+CSV_FIELD_PATTERN = r'(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+|[^,]*+),'
 
 
 def csv_fields(line: Column) -> Column:
@@ -18,8 +17,8 @@ def csv_fields(line: Column) -> Column:
 
     A blank line has no fields; an empty field is the empty string.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    cleaned = F.transform(raw, lambda f: _unquote(strip_ws(f)))
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
+    cleaned = F.transform(raw, lambda f: strip_ws(_unquote(strip_ws(f))))
     return F.when(strip_ws(line) == "", F.array().cast("array<string>")).otherwise(cleaned)
 
 

@@ -48,7 +48,7 @@ def _tables(output_path: str) -> dict[str, str]:
 def process_batch(pages: DataFrame, batch_id: int, output_path: str) -> None:
     """Validate, record and clean one micro-batch of pages (idempotent per ``batch_id``)."""
     tables = _tables(output_path)
-    pages = pages.persist()
+    pages = pages.dropDuplicates(["page_id"]).persist()
     articles = rp.review_articles(pages).persist()
     try:
         write_batch(pages.select("page_id", "url", "fetched_at"), tables["fetches"], batch_id)
