@@ -56,19 +56,58 @@ def block_keys(sim: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), sim.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
 
 
-def similar_lines(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of (line_hash, sim) rows that share blocks of their SimHash and differ in at most ``DISTANCE`` bits.
+def shared_blocks(distinct: DataFrame) -> DataFrame:
+    """(block, line_hash, sim) rows of all SimHash blocks that more than one line has.
 
-    Within a shared block, lines stand in the order of their SimHash, and each
-    is paired with the one before it and with the first: a block of any size gives two pairs a line, not all pairs.
+    Lines of a block stand in the order of their SimHash; ``before`` is the one ahead of each, ``first`` the block's first.
     """
     order = Window.partitionBy("block").orderBy("sim", "line_hash")
     line = F.struct("line_hash", "sim")
     keyed = distinct.select("line_hash", "sim", F.explode(block_keys(F.col("sim"))).alias("block"))
-    met = keyed.select("line_hash", "sim", F.lag(line).over(order).alias("before"), F.first(line).over(order).alias("first"))
-    met = met.where("before IS NOT NULL").select("line_hash", "sim", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    return (met.where(F.bit_count(F.col("sim").bitwiseXOR(F.col("other.sim"))) <= DISTANCE)
-            .select(F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b")).distinct())
+    return keyed.select("block", "line_hash", "sim", F.lag(line).over(order).alias("before"), F.lead("line_hash").over(order).alias("after"),
+                        F.first(line).over(order).alias("first")).where("before IS NOT NULL OR after IS NOT NULL").drop("after")
+
+
+def near(one: str, other: str) -> Column:
+    """Whether two SimHashes differ in at most ``DISTANCE`` bits."""
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= DISTANCE
+
+
+def neighbour_pairs(blocks: DataFrame) -> DataFrame:
+    """Each line of ``blocks`` with the one before it and with the first, if near: (a, b), two pairs a line at most."""
+    met = blocks.where("before IS NOT NULL").select("line_hash", "sim", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    return met.where(near("sim", "other.sim")).select(
+        F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b")).distinct()
+
+
+def separate_pairs(blocks: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """The near pairs (a, b) of ``blocks`` that ``groups`` (node, component) does not connect yet, without those ``compared``.
+
+    Blocks whose lines are all in one group, as most large ones are, have none and are left out before lines meet.
+    """
+    named = blocks.join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
+        "block", "line_hash", "sim", F.coalesce("component", "line_hash").alias("component"))
+    split = named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = named.join(split.select("block"), "block")
+    met = rows.alias("l").join(rows.alias("r"), "block").where((F.col("l.component") < F.col("r.component")) & near("l.sim", "r.sim"))
+    return met.select(F.least("l.line_hash", "r.line_hash").alias("a"), F.greatest("l.line_hash", "r.line_hash").alias("b")).distinct().join(
+        compared, ["a", "b"], "left_anti")
+
+
+def similar_pairs(pairs: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) of lines whose edit similarity is at least ``SIMILARITY``; texts are read at each line's first place."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct().join(distinct, "line_hash")
+    places = wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
+    texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
+             .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
+             .select("want.line_hash", F.array_join(line_words(F.lower(F.element_at("all", F.col("want.place") + 1))), " ").alias("line")))
+    texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
+    both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
+            .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
+    most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
+    # Most pairs differ in little, which a narrow comparison finds at a quarter of the cost of the full one.
+    return both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most").where(
+        "CASE WHEN levenshtein(a_line, b_line, most div 4) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,21 +130,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     where = F.struct("doc", "text_hash", "place")
     distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.min("sim").alias("sim"),
                                                           F.count("*").alias("n")), "distinct-lines")
-    pairs = materialize(similar_lines(distinct), "line-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct().join(distinct, "line_hash")
-    places = wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
-    texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
-             .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", F.array_join(line_words(F.lower(F.element_at("all", F.col("want.place") + 1))), " ").alias("line")))
-    texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
-    both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
-            .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
-    most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
-    # Most pairs differ in little, which a narrow comparison finds at a quarter of the cost of the full one.
-    alike = both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most").where(
-        "CASE WHEN levenshtein(a_line, b_line, most div 4) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END")
-    groups = connected_components(alike.select("a", "b"))
+    blocks = materialize(shared_blocks(distinct), "line-blocks")
+    # Neighbours connect most similar lines; only lines that are still apart after that are compared with all others of their blocks.
+    pairs = materialize(neighbour_pairs(blocks), "line-pairs")
+    links = materialize(similar_pairs(pairs, distinct, rows), "line-links")
+    groups = connected_components(links)
+    apart = materialize(separate_pairs(blocks, groups, pairs), "line-pairs")
+    if not apart.isEmpty():
+        groups = connected_components(links.union(similar_pairs(apart, distinct, rows)))
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(
         "line_hash", "first", "n", F.coalesce("component", "line_hash").alias("component"))

@@ -174,6 +174,16 @@ def test_lines_with_one_typing_error_are_one_group(spark):
     assert 0 not in dropped and len(changed) not in dropped and dropped
 
 
+def test_alike_lines_between_others_of_their_block_are_found(spark):
+    # Both lines have the same words, and so one SimHash, in an order that makes them unlike each other.
+    words = WORDS[:24]
+    one, other = words, words[12:] + words[:12]
+    variants = [" ".join([*line[:i], line[i + 1], line[i], *line[i + 2:]]) for i in range(0, 22, 2) for line in (one, other)]
+    docs = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
+    kept = {r.doc_id for r in lines.without_repeated_lines(docs).where("dropped_lines = 0").collect()}
+    assert kept == {0, 1}
+
+
 def test_top_k_matches_full_search(spark):
     random_ = np.random.default_rng(5)
     vectors = [(i, (random_.normal(size=16) + 3 * (i % 4 == 0)).tolist()) for i in range(400)]
