@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -71,26 +71,24 @@ def fit_on_shards(sample: DataFrame, key: str, extract: Callable[[Slice], Featur
     spark = sample.sparkSession
     table = materialize(sample.select(key, "label", features_of("text").alias("features")), "labelled-features")
     shards = max(1, round(table.count() / shard_rows))
-    table = table.repartition(shards, key).sortWithinPartitions(F.xxhash64(key))
+    # Shards are groups, not partitions, so their size does not depend on how the session partitions its shuffles.
+    table = table.select("label", "features", F.xxhash64(key).alias("place")).withColumn("shard", F.pmod("place", F.lit(shards)))
     parameters = start
     for _ in range(rounds):
         sent = spark.sparkContext.broadcast(parameters)
 
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = [b for b in batches if b.num_rows]
-            if not rows:
-                return
-            rows = pa.Table.from_batches(rows).combine_chunks()
+        def fit(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("place").combine_chunks()
             lists = rows["features"].combine_chunks()
             pairs = lists.flatten()
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
             found = Features(bounds, pairs.field("i").to_numpy(), pairs.field("v").to_numpy().astype(np.float64))
             new = train(sent.value, found, rows["label"].to_numpy()).ravel()
             used = np.flatnonzero(new)
-            yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(new[used], 1.0))], ["i", "v"])
+            return pa.table({"i": np.append(used, -1), "v": np.append(new[used], 1.0)})
 
         # Parameters are added up on the executors; number -1 counts the shards.
-        sums = table.mapInArrow(fit, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toArrow()
+        sums = table.groupBy("shard").applyInArrow(fit, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toArrow()
         at, total = sums["i"].to_numpy(), sums["v"].to_numpy()
         if len(at):
             parameters = np.zeros(start.size)
