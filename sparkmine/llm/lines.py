@@ -94,20 +94,34 @@ def separate_pairs(blocks: DataFrame, groups: DataFrame, compared: DataFrame) ->
         compared, ["a", "b"], "left_anti")
 
 
-def similar_pairs(pairs: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b) of lines whose edit similarity is at least ``SIMILARITY``; texts are read at each line's first place."""
+def first_places(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Where to read the lines of ``pairs`` (a, b): (doc, text_hash, wanted), each line at its first place."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct().join(distinct, "line_hash")
-    places = wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
+    return wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
+
+
+def word_letters(words: Column) -> Column:
+    """One character per word, chosen by its hash from the 20,000 that follow U+4E00, so that an edit of a word is one edit of the text."""
+    code = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
+def similar_pairs(pairs: DataFrame, places: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) of lines whose edit similarity, counted in words, is at least ``SIMILARITY``.
+
+    The time an edit distance takes grows with the square of the length, so a line of a whole document is only affordable in words.
+    """
     texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
              .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", F.array_join(line_words(F.lower(F.element_at("all", F.col("want.place") + 1))), " ").alias("line")))
+             .select("want.line_hash", word_letters(line_words(F.lower(F.element_at("all", F.col("want.place") + 1)))).alias("line")))
     texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
-    both = (pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
+    # Pairs are small but take long to compare, so they are dealt out by number, not by bytes.
+    dealt = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    both = (dealt.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
             .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
-    most = F.floor(F.greatest(F.length("a_line"), F.length("b_line")) * (1 - SIMILARITY)).cast("int")
-    # Most pairs differ in little, which a narrow comparison finds at a quarter of the cost of the full one.
-    return both.withColumn("most", most).where("abs(length(a_line) - length(b_line)) <= most").where(
-        "CASE WHEN levenshtein(a_line, b_line, most div 4) >= 0 THEN true ELSE levenshtein(a_line, b_line, most) >= 0 END").select("a", "b")
+    # Integers, because 10 * (1 - 0.8) is a little less than 2.
+    most = F.expr(f"int(greatest(length(a_line), length(b_line)) * {round(100 * (1 - SIMILARITY))} div 100)")
+    return both.withColumn("most", most).where("levenshtein(a_line, b_line, most) >= 0").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,7 +129,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Lines of fewer than ``LEAST_WORDS`` words are never dropped.  Lines are one
     group if they have the same words, or if their SimHashes differ in at most
-    ``DISTANCE`` bits and their edit similarity is at least ``SIMILARITY``; groups grow
+    ``DISTANCE`` bits and their edit similarity in words is at least ``SIMILARITY``; groups grow
     over such links.  The first occurrence, by key and place, stays.
     """
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("content"))
@@ -133,11 +147,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     blocks = materialize(shared_blocks(distinct), "line-blocks")
     # Neighbours connect most similar lines; only lines that are still apart after that are compared with all others of their blocks.
     pairs = materialize(neighbour_pairs(blocks), "line-pairs")
-    links = materialize(similar_pairs(pairs, distinct, rows), "line-links")
+    links = materialize(similar_pairs(pairs, first_places(pairs, distinct).hint("merge"), rows), "line-links")
     groups = connected_components(links)
     apart = materialize(separate_pairs(blocks, groups, pairs), "line-pairs")
     if not apart.isEmpty():
-        groups = connected_components(links.union(similar_pairs(apart, distinct, rows)))
+        # Few lines are left as a rule.  Their places are written so that Spark knows the size and can spare the texts a shuffle.
+        places = materialize(first_places(apart, distinct), "line-places")
+        groups = connected_components(links.union(similar_pairs(apart, places, rows)))
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(
         "line_hash", "first", "n", F.coalesce("component", "line_hash").alias("component"))
