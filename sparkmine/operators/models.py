@@ -1,11 +1,9 @@
 """Classifiers on ``features array<double>, label`` tables.
 
 MLlib does the distributed fitting where it has the model.  Full-batch
-gradient descent for logistic regression is written here: rows with equal
-(features, label) contribute equal gradient terms, so the table is first
-reduced by Spark to distinct rows with weights; when that reduction is small
-(categorical or binned features) the thousands of descent steps run on the
-reduced table, otherwise each step is one Spark aggregate.
+gradient descent for logistic regression is written here, for binned features:
+rows with equal (features, label) contribute equal gradient terms, so Spark
+first reduces the table to one weighted row per combination.
 """
 
 from __future__ import annotations
@@ -17,9 +15,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct (features, label) rows descended on in memory.
-MAX_DISTINCT_ROWS = 2_000_000
-
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     """Add ``fvec`` (an MLlib vector) from an ``array<double>`` column."""
@@ -66,58 +61,23 @@ def gradient_descent_logistic(train: DataFrame, rate: float = 0.05, steps: int =
                               eps: float = 1e-5) -> tuple[np.ndarray, list[float]]:
     """Full-batch gradient descent from zero weights, bias first.
 
+    Features must be binned or categorical: one row per combination of their
+    values reaches the driver, a number that the bins fix and more data do not raise.
     Returns the final weights and the loss after each step (loss computed with
     the updated weights, ``eps`` added inside the logarithms).
     """
-    grouped = (train.groupBy("features", F.col("label").cast("double").alias("y"))
-               .agg(F.count(F.lit(1)).alias("w")))
-    n_groups = grouped.count()
-    if n_groups <= MAX_DISTINCT_ROWS:
-        rows = grouped.collect()
-        x = np.array([[1.0, *r["features"]] for r in rows], dtype=float)
-        y = np.array([r["y"] for r in rows], dtype=float)
-        w = np.array([r["w"] for r in rows], dtype=float)
-        m = w.sum()
-        theta = np.zeros(x.shape[1])
-        losses = []
-        for _ in range(steps):
-            h = _sigmoid(x @ theta)
-            theta = theta - rate * ((w * (h - y)) @ x) / m
-            h = _sigmoid(x @ theta)
-            losses.append(float(-(w * (y * np.log(h + eps) + (1 - y) * np.log(1 - h + eps))).sum() / m))
-        return theta, losses
-    return _gradient_descent_distributed(grouped, rate, steps, eps)
-
-
-def _gradient_descent_distributed(grouped: DataFrame, rate: float, steps: int,
-                                  eps: float) -> tuple[np.ndarray, list[float]]:
-    """One aggregate per step over the weighted rows; the loss of step t comes with step t + 1."""
-    grouped = grouped.select(F.concat(F.array(F.lit(1.0)), F.col("features")).alias("x"), "y", "w").cache()
-    d = len(grouped.first()["x"])
-    m = float(grouped.agg(F.sum("w")).first()[0])
-    theta = np.zeros(d)
-    losses = []
-
-    def one_pass(th):
-        z = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(t)) for t in th]), lambda a, b: a * b),
-                        F.lit(0.0), lambda acc, v: acc + v)
-        h = 1.0 / (1.0 + F.exp(-z))
-        grads = [F.sum(F.col("w") * (h - F.col("y")) * F.col("x")[j]).alias(f"g{j}") for j in range(d)]
-        loss = F.sum(F.col("w") * (F.col("y") * F.log(h + eps) + (1 - F.col("y")) * F.log(1 - h + eps)))
-        row = grouped.agg(*grads, loss.alias("loss")).first()
-        return np.array([row[f"g{j}"] for j in range(d)]), -row["loss"] / m
-
-    try:
-        for t in range(steps + 1):
-            g, loss = one_pass(theta)
-            if t > 0:
-                losses.append(float(loss))
-            if t == steps:
-                break
-            theta = theta - rate * g / m
-        return theta, losses
-    finally:
-        grouped.unpersist()
+    rows = train.groupBy("features", F.col("label").cast("double").alias("y")).agg(F.count("*").alias("n")).collect()
+    x = np.array([[1.0, *r["features"]] for r in rows], dtype=float)
+    y = np.array([r["y"] for r in rows], dtype=float)
+    share = np.array([r["n"] for r in rows], dtype=float)
+    share /= share.sum()
+    theta, losses = np.zeros(x.shape[1]), []
+    h = _sigmoid(x @ theta)
+    for _ in range(steps):
+        theta = theta - rate * (share * (h - y)) @ x
+        h = _sigmoid(x @ theta)
+        losses.append(float(-(share * (y * np.log(h + eps) + (1 - y) * np.log(1 - h + eps))).sum()))
+    return theta, losses
 
 
 def logistic_probability(features: str, theta: np.ndarray) -> F.Column:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.functions.html import decode_entities, element_text
 from sparkmine.functions.porter import stem
-from sparkmine.operators import graph, itemsets
+from sparkmine.operators import graph, itemsets, models
 from sparkmine.plans.aspects import explode_aspects, summarize_aspect_sentiment
 from sparkmine.sources import review_pages as rp
 from sparkmine.streaming.star_counts import star_counts
@@ -147,3 +149,20 @@ def test_rating_blocks_and_quarantine_match_brute_force(spark):
     kept = rs.valid_ratings(records).count()
     set_aside = rs.quarantined_ratings(records).count()
     assert kept + set_aside == records.count() == 10
+
+
+def test_gradient_descent_equals_a_row_by_row_descent(spark):
+    rows = [([0.0, 1.0], 1), ([0.0, 1.0], 1), ([0.0, 1.0], 0), ([1.0, 0.0], 0), ([0.5, 1.0], 1), ([1.0, 0.0], 0)]
+    theta, losses = models.gradient_descent_logistic(
+        spark.createDataFrame(rows, "features array<double>, label int"), rate=0.5, steps=40)
+
+    def chance(weights, x):
+        return 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, [1.0, *x]))))
+
+    weights = [0.0, 0.0, 0.0]
+    for loss in losses:
+        off = [chance(weights, x) - y for x, y in rows]
+        weights = [w - 0.5 * sum(d * [1.0, *x][j] for d, (x, _) in zip(off, rows)) / len(rows) for j, w in enumerate(weights)]
+        expected = -sum(math.log((chance(weights, x) if y else 1 - chance(weights, x)) + 1e-5) for x, y in rows) / len(rows)
+        assert loss == pytest.approx(expected, abs=1e-12)
+    assert len(losses) == 40 and theta.tolist() == pytest.approx(weights, abs=1e-12)
