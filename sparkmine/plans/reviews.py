@@ -396,7 +396,7 @@ def random_search_best_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FAMILY_SPACES = {
     "decision_tree": ({"max_depth": [None, 2, 3, 4, 6, 8, 10, 20]}, 5),
     "logistic": ({"penalty": ["l1", "l2", "elasticnet", "none"], "c": [0.01, 0.1, 1.0, 10.0, 100.0]}, 15),
-    "mlp": ({"layers": [(10, 30, 10), (20,)], "max_iter": [50, 100], "step": [0.01, 0.03]}, 8),
+    "mlp": ({"layers": [(10, 30, 10), (20,)], "max_iter": [50, 100], "step": [0.01, 0.03, 0.1, 0.3, 1.0]}, 20),
 }
 
 
@@ -410,7 +410,8 @@ def _family_grid(family: str, settings: list[dict], n: int, d: int):
         mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5, "none": 0.0}
         return est, [{est.regParam: 0.0 if s["penalty"] == "none" else 1.0 / (s["c"] * max(n, 1)),
                       est.elasticNetParam: mix[s["penalty"]]} for s in settings]
-    est = MultilayerPerceptronClassifier(featuresCol="fvec", labelCol="label", seed=SEED)
+    # Only plain gradient descent heeds the step size.
+    est = MultilayerPerceptronClassifier(featuresCol="fvec", labelCol="label", solver="gd", seed=SEED)
     return est, [{est.layers: [max(d, 1), *s["layers"], 2], est.maxIter: s["max_iter"], est.stepSize: s["step"]}
                  for s in settings]
 
