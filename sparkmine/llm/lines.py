@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +9,15 @@ from sparkmine.llm.components import connected_components
 from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
 
-LEAST_WORDS = 5
+# Shorter lines, in words or characters, repeat only word for word: one changed word would be too much of them.
+LEAST_WORDS, LEAST_LENGTH = 5, 10
 SIMILARITY = 0.8
-# Hashes that differ in at most DISTANCE bits agree in at least two of BLOCKS blocks.
-DISTANCE, BLOCKS = 2, 4
-# Seven-bit counters, eight to a number, can add up this many words.
-MOST_FEATURES = 126
-LANES = 0x0101010101010101
+# About so many runs of words stand for a line, however long it is.  Of pairs with a fifth of their words edited, 3 in 10,000 then
+# share none if the edits stand anywhere, and 2 in 100 if they are evenly spread; with fewer edits it is far less.
+SAMPLE = 20
 SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words, so each of their characters counts as one.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 
 
 def line_words(line: Column) -> Column:
@@ -27,56 +25,53 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(line, SEPARATORS), "")
 
 
-def hashed_features(words: Column) -> Column:
-    """What a line's SimHash counts: its words, or for a line of many words as many equal runs of words as can be counted."""
-    run = F.ceil(F.size(words) / MOST_FEATURES).cast("int")
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / run).cast("int")),
-                       lambda i: F.array_join(F.slice(words, i * run + 1, run), " "))
-    return F.when(F.size(words) > MOST_FEATURES, runs).otherwise(words)
+def spaced(text: Column) -> Column:
+    """Lower-case ``text`` with spaces around the characters that are words of their own."""
+    return F.lower(F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text))
 
 
-def with_simhash(features: DataFrame, keys: list[str]) -> DataFrame:
-    """64-bit SimHash of each group of (``keys``, feature) rows: a bit is set if it is in the hashes of over half of them.
+def word_runs(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
 
-    Eight bits at a time are counted in the bytes of one number.
-    """
-    h = F.xxhash64("feature")
-    counts = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES))).alias(f"_c{i}") for i in range(8)]
-    raised = (63 - F.floor(F.col("_n") / 2)) * F.lit(LANES)
-    bits = [F.shiftleft(F.shiftrightunsigned((F.col(f"_c{i}") + raised).bitwiseAND(F.lit(LANES << 6)), 6), i) for i in range(8)]
-    return features.groupBy(*keys).agg(F.count("*").alias("_n"), *counts).select(*keys, reduce(Column.bitwiseOR, bits).alias("sim"))
 
+def block_keys(words: Column) -> Column:
+    """Keys of which two lines share one if at most a fifth of the longer one's words were edited.
 
-def block_keys(sim: Column) -> Column:
-    """One key for every pair of the hash's blocks; hashes within ``DISTANCE`` bits share at least one key."""
-    width = 64 // BLOCKS
-    masks = [((1 << width) - 1) << (width * i) for i in range(BLOCKS)]
-    pairs = [a | b for a, b in combinations(masks, 2)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in pairs]
-    return F.array(*[F.xxhash64(F.lit(i), sim.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
+    Such edits leave a run of four words whole in 20 words or more, and one of three in 10 or more.  Of 5 to 9 words one
+    may differ: without it, both lines are equal.  The shorter line of a pair can have a fifth fewer words, so the ranges overlap.
+    Long lines keep the runs with the smallest hashes, about ``SAMPLE`` of them, which are the same in all lines that have them.
+    """
+    n = F.size(words)
+    one_less = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(
+        F.lit(1), F.when(i == 0, words).otherwise(F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, n)))))
+    threes, fours = word_runs(words, 3), word_runs(words, 4)
+    sample = F.filter(fours, lambda h: F.shiftrightunsigned(h, 32) * (n - 3) < SAMPLE << 32)
+    return F.array_distinct(F.when(n < 8, one_less).when(n < 10, F.concat(one_less, threes)).when(n < 16, threes)
+                            .when(n < 20, F.concat(threes, fours)).otherwise(sample))
 
 
-def shared_blocks(distinct: DataFrame) -> DataFrame:
-    """(block, line_hash, sim) rows of all SimHash blocks that more than one line has.
+def shared_blocks(lines: DataFrame) -> DataFrame:
+    """(block, line_hash, size) rows of all keys that more than one line has.
 
-    Lines of a block stand in the order of their SimHash; ``before`` is the one ahead of each, ``first`` the block's first.
+    Lines of a block stand in the order of their number of words; ``before`` is the one ahead of each, ``first`` the block's first.
     """
-    order = Window.partitionBy("block").orderBy("sim", "line_hash")
-    line = F.struct("line_hash", "sim")
-    keyed = distinct.select("line_hash", "sim", F.explode(block_keys(F.col("sim"))).alias("block"))
-    return keyed.select("block", "line_hash", "sim", F.lag(line).over(order).alias("before"), F.lead("line_hash").over(order).alias("after"),
+    order = Window.partitionBy("block").orderBy("size", "line_hash")
+    line = F.struct("line_hash", "size")
+    keyed = lines.select("line_hash", "size", F.explode("keys").alias("block"))
+    return keyed.select("block", "line_hash", "size", F.lag(line).over(order).alias("before"), F.lead("line_hash").over(order).alias("after"),
                         F.first(line).over(order).alias("first")).where("before IS NOT NULL OR after IS NOT NULL").drop("after")
 
 
 def near(one: str, other: str) -> Column:
-    """Whether two SimHashes differ in at most ``DISTANCE`` bits."""
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= DISTANCE
+    """Whether lines of so many words can be similar."""
+    return F.abs(F.col(one) - F.col(other)) * 100 <= F.greatest(one, other) * round(100 * (1 - SIMILARITY))
 
 
 def neighbour_pairs(blocks: DataFrame) -> DataFrame:
     """Each line of ``blocks`` with the one before it and with the first, if near: (a, b), two pairs a line at most."""
-    met = blocks.where("before IS NOT NULL").select("line_hash", "sim", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    return met.where(near("sim", "other.sim")).select(
+    met = blocks.where("before IS NOT NULL").select("line_hash", "size", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    return met.where(near("size", "other.size")).select(
         F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b")).distinct()
 
 
@@ -86,10 +81,10 @@ def separate_pairs(blocks: DataFrame, groups: DataFrame, compared: DataFrame) ->
     Blocks whose lines are all in one group, as most large ones are, have none and are left out before lines meet.
     """
     named = blocks.join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
-        "block", "line_hash", "sim", F.coalesce("component", "line_hash").alias("component"))
+        "block", "line_hash", "size", F.coalesce("component", "line_hash").alias("component"))
     split = named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = named.join(split.select("block"), "block")
-    met = rows.alias("l").join(rows.alias("r"), "block").where((F.col("l.component") < F.col("r.component")) & near("l.sim", "r.sim"))
+    met = rows.alias("l").join(rows.alias("r"), "block").where((F.col("l.component") < F.col("r.component")) & near("l.size", "r.size"))
     return met.select(F.least("l.line_hash", "r.line_hash").alias("a"), F.greatest("l.line_hash", "r.line_hash").alias("b")).distinct().join(
         compared, ["a", "b"], "left_anti")
 
@@ -113,7 +108,7 @@ def similar_pairs(pairs: DataFrame, places: DataFrame, rows: DataFrame) -> DataF
     """
     texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
              .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", word_letters(line_words(F.lower(F.element_at("all", F.col("want.place") + 1)))).alias("line")))
+             .select("want.line_hash", word_letters(line_words(spaced(F.element_at("all", F.col("want.place") + 1)))).alias("line")))
     texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
     # Pairs are small but take long to compare, so they are dealt out by number, not by bytes.
     dealt = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
@@ -127,24 +122,25 @@ def similar_pairs(pairs: DataFrame, places: DataFrame, rows: DataFrame) -> DataF
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to drop: (doc, text_hash, places), where ``doc`` is the document's key and places count its lines from 0.
 
-    Lines of fewer than ``LEAST_WORDS`` words are never dropped.  Lines are one
-    group if they have the same words, or if their SimHashes differ in at most
-    ``DISTANCE`` bits and their edit similarity in words is at least ``SIMILARITY``; groups grow
-    over such links.  The first occurrence, by key and place, stays.
+    Lines are one group if they have the same words, or if their edit similarity in words is at least ``SIMILARITY``; groups grow
+    over such links.  Lines of fewer than ``LEAST_WORDS`` words are never dropped.  The first occurrence, by key and place, stays.
     """
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("content"))
+
+    def parts(line: Column) -> Column:
+        bare = F.btrim(line, F.lit(" \t\r"))
+        return F.struct(F.length(bare).alias("length"), F.xxhash64(bare).alias("exact"), line_words(spaced(line)).alias("words"))
+
     # Words are split inside the generator, whose output is a column that later steps read instead of splitting again.
-    words = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split(F.lower("content"), "\n"), line_words))
-                        .alias("place", "words")).where(F.size("words") >= LEAST_WORDS)
-    # The line's hash is taken before its words become rows, or every row would hash the whole line again.
-    hashed = words.select("doc", "text_hash", "place", F.xxhash64("words").alias("line_hash"),
-                          hashed_features(F.col("words")).alias("features"))
-    features = hashed.select("doc", "text_hash", "place", "line_hash", F.explode("features").alias("feature"))
-    lines = materialize(with_simhash(features, ["doc", "text_hash", "place", "line_hash"]), "lines")
+    found = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), parts)).alias("place", "line")).where(F.size("line.words") >= LEAST_WORDS)
+    words = F.col("line.words")
+    loose = (F.size(words) >= LEAST_WORDS) & (F.col("line.length") >= LEAST_LENGTH)
+    lines = materialize(found.select("doc", "text_hash", "place", F.when(loose, F.xxhash64(words)).otherwise(F.col("line.exact")).alias("line_hash"),
+                                     F.size(words).alias("size"), F.when(loose, block_keys(words)).alias("keys")), "lines")
     where = F.struct("doc", "text_hash", "place")
-    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.min("sim").alias("sim"),
-                                                          F.count("*").alias("n")), "distinct-lines")
-    blocks = materialize(shared_blocks(distinct), "line-blocks")
+    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    keyed = lines.where("keys IS NOT NULL").groupBy("line_hash").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
+    blocks = materialize(shared_blocks(keyed), "line-blocks")
     # Neighbours connect most similar lines; only lines that are still apart after that are compared with all others of their blocks.
     pairs = materialize(neighbour_pairs(blocks), "line-pairs")
     links = materialize(similar_pairs(pairs, first_places(pairs, distinct).hint("merge"), rows), "line-links")

@@ -171,7 +171,21 @@ def test_lines_with_one_typing_error_are_one_group(spark):
     changed = [line, *[line.replace(w, w + "q", 1) for w in dict.fromkeys(line.split()[:12])]]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*changed, prose(31, 60)])], "doc_id long, text string")
     dropped = {r.doc_id for r in lines.without_repeated_lines(docs).where("dropped_lines > 0").collect()}
-    assert 0 not in dropped and len(changed) not in dropped and dropped
+    assert dropped == set(range(1, len(changed)))
+
+
+@pytest.mark.parametrize("length", [5, 8, 10, 14, 19, 20, 24, 60])
+def test_lines_with_a_fifth_of_their_words_edited_are_one_group(spark, length):
+    texts = []
+    for seed in range(20):
+        words = [f"{w}{'abcdefghijklmnopqrst'[seed]}" for w in prose(100 + seed, length).split()]
+        changed, fewer = list(words), list(words)
+        for i in random.Random(seed).sample(range(length), length // 5):
+            changed[i], fewer[i] = "other", ""
+        texts += [" ".join(words), " ".join(changed)] + [" ".join(fewer)] * (length > 5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in lines.without_repeated_lines(docs).where("dropped_lines = 0").collect()}
+    assert kept == set(range(0, len(texts), len(texts) // 20))
 
 
 def test_alike_lines_between_others_of_their_block_are_found(spark):
