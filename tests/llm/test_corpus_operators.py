@@ -188,6 +188,13 @@ def test_lines_with_a_fifth_of_their_words_edited_are_one_group(spark, length):
     assert kept == set(range(0, len(texts), len(texts) // 20))
 
 
+def test_word_put_into_or_taken_from_a_long_line_makes_no_other_line(spark):
+    words = prose(40, 700).split()
+    texts = [" ".join(w) for w in (words, ["new", *words], words[1:], [*words[:350], "new", *words[350:]], prose(41, 700).split())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.without_repeated_lines(docs).where("dropped_lines > 0").collect()} == {1, 2, 3}
+
+
 def test_alike_lines_between_others_of_their_block_are_found(spark):
     # Both lines have the same words, and so one SimHash, in an order that makes them unlike each other.
     words = WORDS[:24]
