@@ -123,7 +123,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Lines to drop: (doc, text_hash, places), where ``doc`` is the document's key and places count its lines from 0.
 
     Lines are one group if they have the same words, or if their edit similarity in words is at least ``SIMILARITY``; groups grow
-    over such links.  Lines of fewer than ``LEAST_WORDS`` words are never dropped.  The first occurrence, by key and place, stays.
+    over such links.  Short lines are one group only if they are equal but for spaces around them; blank lines are never
+    dropped.  The first occurrence, by key and place, stays.
     """
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("content"))
 
@@ -132,7 +133,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return F.struct(F.length(bare).alias("length"), F.xxhash64(bare).alias("exact"), line_words(spaced(line)).alias("words"))
 
     # Words are split inside the generator, whose output is a column that later steps read instead of splitting again.
-    found = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), parts)).alias("place", "line")).where(F.size("line.words") >= LEAST_WORDS)
+    found = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), parts)).alias("place", "line")).where("line.length > 0")
     words = F.col("line.words")
     loose = (F.size(words) >= LEAST_WORDS) & (F.col("line.length") >= LEAST_LENGTH)
     lines = materialize(found.select("doc", "text_hash", "place", F.when(loose, F.xxhash64(words)).otherwise(F.col("line.exact")).alias("line_hash"),

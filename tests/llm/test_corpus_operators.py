@@ -161,7 +161,7 @@ def test_repeated_and_nearly_repeated_lines_go_once(spark):
     texts = [f"{shared}\nfirst", f"second\n{shared.upper()}!", None, "", "yes\nyes", long_line, f"{prose(22, 9)}\n{long_line} 7", f"{shared}\n{shared}"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, line string")
     found = {r.doc_id: (r.text, r.dropped_lines) for r in lines.without_repeated_lines(docs).collect()}
-    assert found == {0: (texts[0], 0), 1: ("second", 1), 2: (None, 0), 3: ("", 0), 4: ("yes\nyes", 0), 5: (long_line, 0),
+    assert found == {0: (texts[0], 0), 1: ("second", 1), 2: (None, 0), 3: ("", 0), 4: ("yes", 1), 5: (long_line, 0),
                      6: (prose(22, 9), 1), 7: ("", 2)}
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
 
@@ -195,6 +195,14 @@ def test_word_put_into_or_taken_from_a_long_line_makes_no_other_line(spark):
     assert {r.doc_id for r in lines.without_repeated_lines(docs).where("dropped_lines > 0").collect()} == {1, 2, 3}
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    chinese = "我们每天早上在公园里散步然后回家吃早饭"
+    texts = ["Page 12\n\nyes", "Page 13\n\n yes ", "Yes\n---\n12", "12\n---\nmore", chinese, chinese.replace("早饭", "午饭"), "天气很好", "天气很好\n天气不好"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == [texts[0], "Page 13\n", texts[2], "more", chinese, "", texts[6], "天气不好"]
+
+
 def test_alike_lines_between_others_of_their_block_are_found(spark):
     # Both lines have the same words, and so one SimHash, in an order that makes them unlike each other.
     words = WORDS[:24]
