@@ -15,6 +15,8 @@ from sparkmine.sources.tables import read_table
 
 # A text is only rejected if the classifier clearly takes it for a bad one.
 REJECTED_BELOW = 0.4
+# Documents whose shingle sets are alike to this percentage are near duplicates.
+ALIKE_PERCENT = 80
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    surplus = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    surplus = near_duplicates.near_duplicate_groups(docs, percent=ALIKE_PERCENT).where("NOT kept").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,16 @@ from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# Sets alike to 85% share all ROWS coordinates of one band with probability 0.44, and of no band with 1 in a million.
-BANDS, ROWS = 24, 5
+# Sets that are just alike enough share all ROWS coordinates of no band with a probability of at most MISSED.
+ROWS, MISSED = 5, 1e-6
 BLOCK_ROWS, BLOCK_SHINGLES = 64, 400_000
 
 
+def bands_for(percent: int) -> int:
+    """How many bands it takes to miss sets alike to ``percent`` as rarely as ``MISSED`` says: 24 for 85, 35 for 80."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** ROWS))
+
+
 def shingle_sets(texts: Slice, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word shingles of each text in ascending order, and where each text's set begins."""
     grams, bounds = ngrams(split_words(texts, SPACE_SEPARATED), words)
@@ -32,7 +38,7 @@ def shingle_sets(texts: Slice, words: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     return grams[new], np.searchsorted(owner[new], np.arange(len(bounds)))
 
 
-def fast_similarity_sketch(shingles: np.ndarray, bounds: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
+def fast_similarity_sketch(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """One row of ``size`` coordinates per set; two sets agree in each with probability equal to their Jaccard similarity.
 
     In round ``i`` every shingle falls into a hashed bin, and a bin keeps the
@@ -57,13 +63,13 @@ def fast_similarity_sketch(shingles: np.ndarray, bounds: np.ndarray, size: int =
 
 
 def _band_keys(sketch: np.ndarray) -> np.ndarray:
-    keys = np.zeros((len(sketch), BANDS), np.uint64)
+    keys = np.zeros((len(sketch), sketch.shape[1] // ROWS), np.uint64)
     for row in range(ROWS):
-        keys = mix(keys + sketch[:, row::ROWS][:, :BANDS] + np.uint64(row + 1))
+        keys = mix(keys + sketch[:, row::ROWS] + np.uint64(row + 1))
     return keys
 
 
-def sketched(text: str = "text") -> Column:
+def sketched(text: str, n_bands: int) -> Column:
     """Per text: the size of its shingle set, two hashes that identify the set, and one key per band."""
 
     @F.arrow_udf("n_shingles long, set_a long, set_b long, bands array<long>")
@@ -73,8 +79,8 @@ def sketched(text: str = "text") -> Column:
             shingles, bounds = shingle_sets(part)
             totals = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
             a, b = (t[bounds[1:]] - t[bounds[:-1]] for t in totals)
-            keys = _band_keys(fast_similarity_sketch(shingles, bounds)).view(np.int64)
-            bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel())
+            keys = _band_keys(fast_similarity_sketch(shingles, bounds, n_bands * ROWS)).view(np.int64)
+            bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * n_bands, keys.ravel())
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(np.diff(bounds)), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), bands],
                 ["n_shingles", "set_a", "set_b", "bands"]))
@@ -134,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     compared, in blocks, so that neither a task nor the driver ever gets a whole large cluster.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    marked = materialize(rows.select("id", sketched().alias("s")).select("id", "s.*"), "sketches")
+    marked = materialize(rows.select("id", sketched("text", bands_for(percent)).alias("s")).select("id", "s.*"), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = materialize(marked.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set)
                           .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "classes")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkmine.llm import (components, decontamination, language, lines, mixing, near_duplicates, passages, quality,
                            secrets, topk, toxicity)
 
@@ -70,6 +71,15 @@ def test_large_near_duplicate_group_is_compared_in_blocks(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_pipeline_keeps_one_of_documents_alike_to_four_fifths(spark):
+    words = [f"word{i}" for i in range(200)]
+    # Four changed words leave 176 of 216 shingles in common, 81%; six leave 166 of 226, 73%.
+    texts = [" ".join("other" if i % 30 == 9 and i < 30 * n else w for i, w in enumerate(words)) for n in (0, 4)] + [
+        " ".join(f"new{i}" if i % 30 == 9 and i < 180 else w for i, w in enumerate(words[::-1])), " ".join(words[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_sketch_agrees_as_often_as_sets_do():
     common, rest = np.arange(1, 701, dtype=np.uint64), np.arange(10_000, 10_300, dtype=np.uint64)
     a, b = np.concatenate([common, rest[:150]]), np.concatenate([common, rest[150:]])
