@@ -14,9 +14,9 @@ CERTAIN = {
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-# Parts that prove nothing alone: a random-looking key, and an address to log in to.
+# Parts that prove nothing alone: a random-looking key, and an address to log in to.  A key after a name that "assign" knows is certain already.
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*+[0-9])(?=[0-9a-z+/]*+[A-Z])[A-Za-z0-9+/]{30,}+={0,2}", 0, 30),
+    "key": (r"""(?<![A-Za-z0-9+/_-])(?<!(?i:password|passwd|secret|token|api_?key)["']?\x20{0,9}=)(?=[A-Za-z+/]*+[0-9])(?=[0-9a-z+/]*+[A-Z])[A-Za-z0-9+/]{30,}+={0,2}""", 0, 30),
     "endpoint": (r"(?i:https?|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[^\x00-\x20\"'<>]+", 0, 8),
 }
 # Which kinds of certain finds make a weak part worth reporting when they stand in the same scope.

@@ -146,6 +146,14 @@ def test_certain_secrets_match_and_weak_parts_need_company(spark):
         assert linked == ([key, "https://example.org/login"] if text == texts[2] else [])
 
 
+def test_key_after_an_equals_sign_completes_a_credential(spark):
+    # Invented credentials.
+    access, key = "AKIA" + "Q7" * 8, "aB3" + "dE5fG7" * 6 + "h"
+    texts = [f"AWS_ACCESS_KEY_ID={access}\naws_secret_access_key={key}\n", f"aws_secret_access_key={key}", f"{access} secret={key}"]
+    rows = secrets.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start: s.end] for s in r.linked] for r in rows] == [[key], [], []]
+
+
 def test_mix_meets_targets(spark, docs):
     plan = mixing.with_copies(docs).select("doc_id", "source", "mix.*", "component").collect()
     sizes = {r.source: r.source_size for r in plan}
