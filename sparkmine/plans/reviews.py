@@ -12,10 +12,12 @@ import json
 import math
 import random
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -442,34 +444,47 @@ def random_search_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OOB_STEP = 50
 OOB_MAX = 500
+# Trees that are grown at the same time, and trees whose votes one query adds up.
+OOB_PARALLEL, OOB_VOTES = 8, 10
+
+
+def _sample_weight(tree: int):
+    """How often a review is in the bootstrap sample of ``tree``: Poisson(1), from a hash of both."""
+    digits = F.substring(F.md5(F.concat(F.lit(f"{SEED}:{tree}:"), F.col("review_id").cast("string"))), 1, 13)
+    return _poisson1((F.conv(digits, 16, 10).cast("double") + 0.5) / float(1 << 52))
+
+
+def _grow_tree(train: DataFrame, tree: int):
+    """One tree of the forest, grown on its own sample."""
+    forest = RandomForestClassifier(featuresCol="fvec", labelCol="label", weightCol="w", numTrees=1, maxDepth=30, bootstrap=False,
+                                    featureSubsetStrategy="sqrt", seed=SEED + tree, predictionCol="p", probabilityCol="", rawPredictionCol="")
+    return forest.fit(train.withColumn("w", _sample_weight(tree)).where("w > 0"))
+
+
+def _with_oob_votes(votes: DataFrame, trees: range) -> DataFrame:
+    """Add to ``vn`` the number of ``trees`` that left a review out of their sample, and to ``v1`` how many of these vote for label 1."""
+    with ThreadPool(OOB_PARALLEL) as pool:
+        models = pool.map(inheritable_thread_target(votes.sparkSession)(lambda tree: _grow_tree(votes, tree)), trees)
+    for first in range(0, len(trees), OOB_VOTES):
+        for tree, model in list(zip(trees, models))[first: first + OOB_VOTES]:
+            out = _sample_weight(tree) == 0
+            votes = model.transform(votes).withColumns({"v1": F.col("v1") + F.when(out, F.col("p")).otherwise(0.0),
+                                                        "vn": F.col("vn") + out.cast("int")}).drop("p")
+        votes = materialize(votes, "review-oob-votes")
+    return votes
 
 
 def forest_oob_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag accuracy as the forest grows by 50 trees up to 500.
 
-    Each block of 50 trees is grown on its own seeded bootstrap of the training
-    rows (Poisson(1) weights from a row hash), so a row's out-of-bag trees are
-    the blocks whose sample left it out; votes accumulate block by block.
+    Each tree is grown on its own seeded bootstrap of the training rows and has
+    one vote on every row that its sample left out; votes add up as trees are added.
     """
     train, _, _ = _model_data(spark, data_dir)
-    train = materialize(train.select("review_id", "label", "fvec"), "review-oob-train")
-    votes = train.select("review_id", "label", F.lit(0.0).alias("v1"), F.lit(0.0).alias("vn"))
+    votes = materialize(train.select("review_id", "label", "fvec", F.lit(0.0).alias("v1"), F.lit(0).alias("vn")), "review-oob-votes")
     rows = []
-    for b, n_trees in enumerate(range(OOB_STEP, OOB_MAX + 1, OOB_STEP)):
-        u = (F.conv(F.substring(F.md5(F.concat(F.lit(f"{SEED}:{b}:"), F.col("review_id").cast("string"))), 1, 13),
-                    16, 10).cast("double") + 0.5) / float(1 << 52)
-        weight = _poisson1(u)
-        sample = train.withColumn("w", weight)
-        model = RandomForestClassifier(featuresCol="fvec", labelCol="label", weightCol="w", numTrees=OOB_STEP, maxDepth=30,
-                                       bootstrap=False, featureSubsetStrategy="sqrt", seed=SEED + b).fit(
-            sample.where(F.col("w") > 0))
-        oob = model.transform(sample.where(F.col("w") == 0)).select(
-            "review_id", F.col("prediction").alias("p"))
-        votes = (votes.join(oob, "review_id", "left")
-                 .select("review_id", "label",
-                         (F.col("v1") + F.when(F.col("p") == 1.0, OOB_STEP).otherwise(0)).alias("v1"),
-                         (F.col("vn") + F.when(F.col("p").isNotNull(), OOB_STEP).otherwise(0)).alias("vn")))
-        votes = materialize(votes, "review-oob-votes")
+    for n_trees in range(OOB_STEP, OOB_MAX + 1, OOB_STEP):
+        votes = _with_oob_votes(votes, range(n_trees - OOB_STEP, n_trees))
         acc = votes.where(F.col("vn") > 0).agg(
             F.avg(((F.col("v1") * 2 > F.col("vn")).cast("double") == F.col("label")).cast("double"))).first()[0]
         rows.append((n_trees, float(acc) if acc is not None else None))
