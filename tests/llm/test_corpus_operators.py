@@ -222,7 +222,7 @@ def test_short_lines_go_if_they_are_equal(spark):
 
 
 def test_alike_lines_between_others_of_their_block_are_found(spark):
-    # Both lines have the same words, and so one SimHash, in an order that makes them unlike each other.
+    # Both lines share most runs of words, in an order that makes them unlike each other.
     words = WORDS[:24]
     one, other = words, words[12:] + words[:12]
     variants = [" ".join([*line[:i], line[i + 1], line[i], *line[i + 2:]]) for i in range(0, 22, 2) for line in (one, other)]
