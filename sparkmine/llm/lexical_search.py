@@ -112,52 +112,47 @@ class QueryTree:
             self.floors[query] = max(self.floors[query], scores[order[-1]])
 
 
-def document_impacts(tree: QueryTree, lengths: np.ndarray, terms: pa.ListArray, counts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pieces of a batch of documents: their row numbers and a table of the impact of every query term in them.
+def document_impacts(tree: QueryTree, lengths: np.ndarray, terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of documents that hold a query term, and a table of each such term's impact in them.
 
     Documents with the same most frequent term, and among these such of like length, stand together, so that the nodes above them bound them closely.
     """
     owner = np.repeat(np.arange(len(lengths)), np.diff(terms.offsets.to_numpy()))
-    term, tf = terms.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64)
+    term, tf = terms.flatten().to_numpy(), counts.flatten().to_numpy()
     column = np.minimum(np.searchsorted(tree.terms, term), len(tree.terms) - 1)
     known = tree.terms[column] == term
-    owner, column, tf = owner[known], column[known], tf[known]
-    impact = 1_000_000_000 * tf // (1000 * tf + 20 * lengths[owner])
+    owner, column, tf = owner[known], column[known], tf[known].astype(np.int64)
     most = np.full(len(lengths), -1)
     order = np.lexsort((tf, owner))
     most[owner[order]] = column[order]
     rows = np.lexsort((lengths, most))
     rows = rows[most[rows] >= 0]
-    place = np.full(len(lengths), -1)
+    place = np.zeros(len(lengths), np.int64)
     place[rows] = np.arange(len(rows))
-    size = max(1, CELLS // len(tree.terms) // FAN ** HEIGHT) * FAN ** HEIGHT
-    by_place = np.argsort(place[owner], kind="stable")
-    placed = place[owner][by_place]
-    for first in range(0, len(rows), size):
-        piece = rows[first: first + size]
-        own = by_place[np.searchsorted(placed, first): np.searchsorted(placed, first + size)]
-        # Impacts are below 2**24, so that single precision holds them exactly.
-        table = np.zeros((-(-len(piece) // FAN ** HEIGHT) * FAN ** HEIGHT, len(tree.terms)), np.float32)
-        table[place[owner[own]] - first, column[own]] = impact[own]
-        yield piece, table
-
-
-def search_block(vectors: DataFrame, queries: list, query_type: str, best: int) -> DataFrame:
+    # Impacts are below 2**24, so that single precision holds them exactly.  Empty rows fill up the last node.
+    table = np.zeros((-(-len(rows) // FAN ** HEIGHT) * FAN ** HEIGHT, len(tree.terms)), np.float32)
+    table[place[owner], column] = 1_000_000_000 * tf // (1000 * tf + 20 * lengths[owner])
+    return rows, table
+
+
+def search_block(vectors: DataFrame, queries: list, best: int) -> DataFrame:
     """The best of ``vectors`` (doc, length, terms, counts) for each of ``queries`` (query, terms, weights, floor), found in every partition."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not queries:
+            return
         tree = QueryTree([q.terms for q in queries], [q.weights for q in queries], [q.floor for q in queries], best)
+        size = max(FAN ** HEIGHT, CELLS // len(tree.terms))
         for batch in batches:
-            ids, lengths = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for rows, impacts in document_impacts(tree, lengths, batch.column(2), batch.column(3)):
-                # Empty rows fill up the last node; they score nothing, so their number is never looked up.
-                tree.search(np.append(ids[rows], np.zeros(len(impacts) - len(rows), np.int64)), impacts)
+            for first in range(0, batch.num_rows, size):
+                ids, lengths, terms, counts = batch.slice(first, size).columns
+                rows, impacts = document_impacts(tree, lengths.to_numpy(), terms, counts)
+                tree.search(ids.to_numpy()[rows], impacts)
         for (scores, ids), query in zip(tree.held, tree.order):
-            if len(ids):
-                yield pa.RecordBatch.from_pylist([{"query": queries[query].query, "doc": doc, "score": score}
-                                                  for doc, score in zip(ids.tolist(), scores.astype(np.int64).tolist())])
+            yield pa.RecordBatch.from_arrays([pa.array([queries[query].query] * len(ids), pa.string()), pa.array(ids), pa.array(scores.astype(np.int64))],
+                                             ["query", "doc", "score"])
 
-    return vectors.mapInArrow(search, f"query {query_type}, doc long, score long")
+    return vectors.mapInArrow(search, "query string, doc long, score long")
 
 
 def ranked(found: DataFrame, best: int) -> DataFrame:
@@ -174,7 +169,7 @@ def best_documents(docs: DataFrame, queries: DataFrame, key: str = "doc_id", que
     ranked for it.  Null and empty texts have no terms.  Rows without a key take no part; documents that share one are ranked each, and
     queries that share one are a single query.  Other columns play no part.
     """
-    texts = queries.where(F.col(query_key).isNotNull()).select(F.col(query_key).alias("query"), term_counts(text).alias("t"))
+    texts = queries.where(F.col(query_key).isNotNull()).select(F.col(query_key).cast("string").alias("query"), term_counts(text).alias("t"))
     asked = materialize(texts.select("query", F.explode("t.terms").alias("term")).distinct(), "query-terms")
     bit = F.col("term").bitwiseAND(FILTER_BITS - 1)
     wanted = np.zeros(FILTER_BITS, bool)
@@ -190,19 +185,18 @@ def best_documents(docs: DataFrame, queries: DataFrame, key: str = "doc_id", que
     length = F.expr(f"50 + int((50 * cast(n as decimal(19,0)) * {n_docs}) div {max(n_terms, 1)})").cast("long")
     vectors = counted.select("doc", length.alias("length"), "terms", "counts")
 
-    query_type = weighted.schema["query"].dataType.simpleString()
     n_blocks = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) / BLOCK_TERMS)
     found = []
     for block in range(n_blocks):
         own = weighted.where(F.pmod(F.xxhash64("query"), F.lit(n_blocks)) == block)
         first = search_block(vectors.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLE)) == 0),
-                             own.withColumn("floor", F.lit(0)).collect(), query_type, best)
+                             own.withColumn("floor", F.lit(0)).collect(), best)
         floors = ranked(first, best).where(F.col("rank") == best).select("query", F.col("score").alias("floor"))
         known = own.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", F.lit(0)))
-        found.append(search_block(vectors, known.collect(), query_type, best))
+        found.append(search_block(vectors, known.collect(), best))
     if not found:
         found = [weighted.select("query", F.lit(0).cast("long").alias("doc"), F.lit(0).cast("long").alias("score")).limit(0)]
-    return ranked(functools.reduce(DataFrame.union, found), best).select(F.col("query").alias(query_key), "rank", F.col("doc").alias(key), "score")
+    return ranked(functools.reduce(DataFrame.union, found), best).select(F.col("query").cast(queries.schema[query_key].dataType).alias(query_key), "rank", F.col("doc").alias(key), "score")
 
 
 def documents_for_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 # A letter is left out of one in so many occurrences, which puts known misspellings next to the words they come from.
 TYPING_ERRORS = 31
 LEAST_LENGTH, LEAST_COUNT = 7, 2
+# A run of letters; no shorter one can give a word that is long enough.
+LETTERS = re.compile(f"[A-Za-zÀ-ÿ]{{{LEAST_LENGTH},}}")
 COMMONER = 10
 # Grams have 2 to 4 letters.  A gram is lengthened while it is commoner than one in ``GRAM_SHARE`` of all grams of its length.
 SHORTEST_GRAM, LONGEST_GRAM, GRAM_SHARE = 2, 4, 20_000
@@ -27,7 +28,7 @@ MASK = (1 << 64) - 1
 
 
 def occurring_words(key: object, text: str | None) -> Counter:
-    """How often each lower-cased word stands in a text, each with the typing error that its document and spelling decide.
+    """How often each long lower-cased word stands in a text, each with the typing error that its document and spelling decide.
 
     The CRC-32 of ``key:word`` picks the occurrences, one in ``TYPING_ERRORS``, and the letter they lose.
     """
