@@ -85,24 +85,23 @@ class QueryTree:
         for _ in range(HEIGHT):
             tops.append(tops[-1].reshape(-1, FAN, impacts.shape[1]).max(axis=1))
 
-        def visit(height: int, node: int, docs: np.ndarray) -> None:
-            terms = self.levels[height][node]
-            bound = tops[height][docs[:, None], terms] @ self.weights[terms]
-            span = FAN ** height
-            alive = (bound > 0) & (bound >= self.floors[node * span: (node + 1) * span].min())
-            docs = docs[alive]
-            if not len(docs):
-                return
-            if not height:
-                self.compared += len(docs)
-                self.offer(node, ids[docs], bound[alive])
-                return
+        for root in range(len(self.levels[HEIGHT])):
+            self.descend(HEIGHT, root, np.arange(len(tops[HEIGHT])), ids, tops)
+
+    def descend(self, height: int, node: int, docs: np.ndarray, ids: np.ndarray, tops: list[np.ndarray]) -> None:
+        """Compare one node of queries with the nodes ``docs`` of documents, and the children of those that pass with each other."""
+        terms = self.levels[height][node]
+        bound = tops[height][docs[:, None], terms] @ self.weights[terms]
+        span = FAN ** height
+        alive = (bound > 0) & (bound >= self.floors[node * span: (node + 1) * span].min())
+        docs = docs[alive]
+        if not height:
+            self.compared += len(docs)
+            self.offer(node, ids[docs], bound[alive])
+        elif len(docs):
             children = (docs[:, None] * FAN + np.arange(FAN)).ravel()
             for child in range(node * FAN, min((node + 1) * FAN, len(self.levels[height - 1]))):
-                visit(height - 1, child, children)
-
-        for root in range(len(self.levels[HEIGHT])):
-            visit(HEIGHT, root, np.arange(len(tops[HEIGHT])))
+                self.descend(height - 1, child, children, ids, tops)
 
     def offer(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         scores, ids = np.concatenate([self.held[query][0], scores]), np.concatenate([self.held[query][1], ids])
