@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.session import materialize
+
 # Rows whose list is longer than this are cut into blocks of positions that are
 # paired in separate tasks (co_friend_pairs); shorter rows pair in place.
 PAIR_BLOCK = 512
@@ -109,3 +111,29 @@ def recommendation_lines(recs: DataFrame) -> DataFrame:
 def write_recommendations(recs: DataFrame, path: str) -> None:
     """Write the recommendation text lines to ``path`` (a folder of text parts)."""
     recommendation_lines(recs).write.mode("errorifexists").text(path)
+
+
+def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, precision: float = 1e-4, steps_at_once: int = 4,
+              most_steps: int = 400) -> DataFrame:
+    """Share of time that a random walk over ``edges`` (user_id, friend_id) spends at each of ``nodes`` (user_id): (user_id, score).
+
+    The walk follows a link with the chance ``follow``, else, or where there is none, it starts anew at any node.  Repeated edges count once,
+    and edges from a node to itself do not count.  Starting anew gives all nodes the same share, so it only scales the scores, and
+    the walks that end are not tracked but made up for by scaling the sum to 1.  Ends when no score has
+    changed by more than ``precision`` of itself; what all later steps could add is below ``follow / (1 - follow)`` times that.
+    """
+    links = edges.where("user_id <> friend_id").distinct()
+    n_links = links.groupBy("user_id").agg(F.count("*").alias("n_links"))
+    links = materialize(links.join(n_links, "user_id"), "influence-links")
+    scores = materialize(nodes.distinct().withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}), "influence-scores")
+    for _ in range(0, most_steps, steps_at_once):
+        moved = scores
+        for _ in range(steps_at_once):
+            given = links.join(moved, "user_id").groupBy(F.col("friend_id").alias("user_id")).agg(F.sum(F.col("score") / F.col("n_links")).alias("given"))
+            moved = moved.join(given, "user_id", "left").select(
+                "user_id", (1.0 + follow * F.coalesce("given", F.lit(0.0))).alias("score"), F.col("score").alias("before"))
+        scores = materialize(moved, "influence-scores")
+        total, change = scores.agg(F.sum("score"), F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()
+        if change is None or change <= precision:
+            return scores.select("user_id", (F.col("score") / F.lit(total or 1.0)).alias("score"))
+    raise RuntimeError(f"scores not settled after {most_steps} steps")

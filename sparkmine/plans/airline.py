@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators import evaluation as ev
+from sparkmine.operators import networks as nw
 from sparkmine.operators import profiling as pf
 from sparkmine.operators import text as tx
 from sparkmine.operators.joins import lookup_join
@@ -146,6 +145,23 @@ def airline_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("airline", "n_reviews", "avg_rating"))
 
 
+def airline_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per airline and month, months without any included, with the mean rating of the month and of the last twelve."""
+    clean = clean_airline_reviews(spark, data_dir).where("published IS NOT NULL")
+    said = F.col("recommended").isin("yes", "no")
+    months = clean.groupBy("airline", F.trunc("published", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated"),
+        F.count_if(said).alias("said"), F.count_if(F.col("recommended") == "yes").alias("yes"))
+    every = months.groupBy("airline").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "airline", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    number = F.year("month") * 12 + F.month("month")
+    year = Window.partitionBy("airline").orderBy(number).rangeBetween(-11, 0)
+    return every.join(months, ["airline", "month"], "left").select(
+        "airline", "month", F.coalesce("n", F.lit(0)).alias("n_reviews"), F.try_divide("total", "rated").alias("avg_rating"),
+        F.try_divide(F.sum("total").over(year), F.sum("rated").over(year)).alias("avg_rating_12m"),
+        F.try_divide("yes", "said").alias("share_recommended"))
+
+
 def verification_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct leading badges (null included) of the cleaned reviews, with counts."""
     return _clean_with_badge(spark, data_dir).groupBy("badge").agg(F.count(F.lit(1)).alias("n_reviews"))
@@ -391,36 +407,32 @@ def _classifier_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(ranked.withColumn("split", split), "airline-classifier-data")
 
 
+# Reviews held out for validation are fold 1, those to train on fold 0.
+RECOMMEND_NETWORK, RECOMMEND_EPOCHS = nw.Setting(hidden=(32,), penalty=0.01), 60
+
+
+def _fit_recommend_network(data: DataFrame):
+    """A small network on the training split, and its losses on both splits after each epoch."""
+    examples = data.where(F.col("split") != "test").withColumn("fold", F.when(F.col("split") == "validation", 1).otherwise(0))
+    networks, history = nw.fit_networks(examples, [RECOMMEND_NETWORK], held=[1], epochs=RECOMMEND_EPOCHS, seed=SEED)
+    return networks[0, 1], history
+
+
 def recommend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split probability that a review recommends the airline, from embedded body and header.
 
-    Split 72 / 8 / 20 by seeded hash rank (held-out sizes rounded up); a
-    logistic model is trained on the training split only and saved.
+    Split 72 / 8 / 20 by seeded hash rank (held-out sizes rounded up); a dense
+    network is trained on the training split only and saved.
     """
-    data = _classifier_data(spark, data_dir).withColumn("fvec", array_to_vector("features"))
-    model = LogisticRegression(featuresCol="fvec", labelCol="label", maxIter=100, regParam=1e-3).fit(
-        data.where(F.col("split") == "train"))
-    model.write().save(fresh_path(spark, "recommend-classifier"))
-    p1 = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(data.where(F.col("split") == "test"))
-    return scored.select("page_id", "article_no", p1.alias("probability"),
-                         F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"), F.col("label").cast("int").alias("label"))
+    data = _classifier_data(spark, data_dir)
+    network, _ = _fit_recommend_network(data)
+    nw.save_network(spark, network, fresh_path(spark, "recommend-classifier"))
+    scored = data.where(F.col("split") == "test").withColumn("probability", nw.network_probability(network))
+    return scored.select("page_id", "article_no", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"),
+                         F.col("label").cast("int").alias("label"))
 
 
 def recommend_classifier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss per optimizer iteration and the validation log loss of the final model."""
-    data = _classifier_data(spark, data_dir).withColumn("fvec", array_to_vector("features"))
-    model = LogisticRegression(featuresCol="fvec", labelCol="label", maxIter=100, regParam=1e-3).fit(
-        data.where(F.col("split") == "train"))
-    hist = model.summary.objectiveHistory
-    valid = model.transform(data.where(F.col("split") == "validation")).select(
-        vector_to_array("probability")[1].alias("score"), F.col("label").cast("int").alias("label"))
-    vloss = ev.log_loss(valid).first()["log_loss"]
-    rows = [(i + 1, float(v), float(vloss) if i == len(hist) - 1 and vloss is not None else None)
-            for i, v in enumerate(hist)]
-    return spark.createDataFrame(rows, "iteration int, train_loss double, validation_loss double")
-
-
-def load_recommend_classifier(path: str) -> LogisticRegressionModel:
-    """Load a saved recommendation classifier."""
-    return LogisticRegressionModel.load(path)
+    """Training and validation loss after each epoch of one fit."""
+    _, history = _fit_recommend_network(_classifier_data(spark, data_dir))
+    return history.select("epoch", F.col("loss").alias("train_loss"), F.col("held_loss").alias("validation_loss"))

@@ -81,3 +81,11 @@ def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Job: compute the recommendations and write them as ordered text lines."""
     graph.write_recommendations(friend_recommendations(spark, data_dir), out_dir)
+
+
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence score of every user, high for users whom other influential users list as friends."""
+    adjacency = _adjacency(spark, data_dir)
+    edges = graph.adjacency_to_edges(adjacency)
+    users = read_table(spark, data_dir, "friend_lists").select("user_id").union(edges.select("friend_id"))
+    return graph.influence(edges, users)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import features as fx
 from sparkmine.operators import models as md
+from sparkmine.operators import networks as nw
 from sparkmine.operators import profiling as pf
 from sparkmine.operators.ordering import backfill
 from sparkmine.operators.sampling import holdout_split
@@ -369,20 +370,28 @@ def passenger_logistic_gd_report(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame([(i, float(w), *share) for i, w in enumerate(theta)], schema)
 
 
+SURVIVAL_NETWORK = nw.Setting(hidden=(64, 32))
+
+
+def _survival_network(matrix: DataFrame):
+    """A 64-32 network trained on the training manifest in mini-batches of 64, and its history by epoch."""
+    train = matrix.where(F.col("manifest") == "train").withColumn("fold", F.lit(0))
+    networks, history = nw.fit_networks(train, [SURVIVAL_NETWORK], epochs=100, batch=64, seed=SPLIT_SEED)
+    return networks[0, -1], history
+
+
 def passenger_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-manifest survival probabilities from a 64-32 dense network."""
-    m = passenger_model_matrix(spark, data_dir)
-    model = md.fit_mlp(m.where(F.col("manifest") == "train"), [64, 32], max_iter=100, block=64, seed=SPLIT_SEED)
-    return md.score_probability(model, m.where(F.col("manifest") == "test"), ["row_id", "label"]).select(
-        "row_id", "probability", "prediction", "label")
+    matrix = passenger_model_matrix(spark, data_dir)
+    network, _ = _survival_network(matrix)
+    scored = matrix.where(F.col("manifest") == "test").withColumn("probability", nw.network_probability(network))
+    return scored.select("row_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"), "label")
 
 
 def passenger_mlp_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss per optimizer iteration of the dense network."""
-    m = passenger_model_matrix(spark, data_dir)
-    model = md.fit_mlp(m.where(F.col("manifest") == "train"), [64, 32], max_iter=100, block=64, seed=SPLIT_SEED)
-    hist = model.summary().objectiveHistory
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(hist)], "iteration int, loss double")
+    """Training loss and accuracy of the dense network after each epoch."""
+    _, history = _survival_network(passenger_model_matrix(spark, data_dir))
+    return history.select("epoch", "loss", "accuracy")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,10 @@ import json
 import math
 import random
 from functools import cached_property
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -27,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import evaluation as ev
+from sparkmine.operators import networks as nw
 from sparkmine.operators import text as tx
+from sparkmine.operators.forest import grown_forest, out_of_bag_accuracy
 from sparkmine.operators.sampling import holdout_split
 from sparkmine.session import materialize
 from sparkmine.sources.tables import read_table
@@ -358,6 +358,22 @@ def _with_folds(train: DataFrame) -> DataFrame:
     return ranked.withColumn("fold", ((F.col("hash_rank") - 1) % N_FOLDS).cast("int"))
 
 
+def _distinct_settings(settings: list[dict]) -> list[dict]:
+    """Without a penalty its strength has no effect, so such settings stand once, without a strength."""
+    plain = [s | {"c": None} if s.get("penalty") == "none" else s for s in settings]
+    return list({json.dumps(s, sort_keys=True): s for s in plain}.values())
+
+
+def _cross_validated(est, grid: list[dict], folded: DataFrame) -> list[float]:
+    """Mean held-fold accuracy of each param map.
+
+    Fits run one after the other: threads of one validator would share, and overwrite, the same job properties.
+    """
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=N_FOLDS, evaluator=evaluator, parallelism=1, seed=SEED)
+    return [float(score) for score in cv.fit(folded).avgMetrics]
+
+
 def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy of 14 sampled forest settings; the best is flagged."""
     train, _, _ = _model_data(spark, data_dir)
@@ -369,12 +385,8 @@ def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         grid.append({rf.featureSubsetStrategy: str(s["feature_share"]),
                      rf.maxDepth: 30 if s["max_depth"] is None else s["max_depth"],
                      rf.minInfoGain: s["min_impurity_decrease"], rf.minInstancesPerNode: s["min_leaf_rows"]})
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=N_FOLDS, parallelism=4,
-                        seed=SEED,
-                        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
-    model = cv.fit(folded)
-    scores = list(model.avgMetrics)
-    best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+    scores = _cross_validated(rf, grid, folded)
+    best = _best(scores)
     rows = [(i + 1, float(s["feature_share"]), s["max_depth"], float(s["min_impurity_decrease"]),
              int(s["min_leaf_rows"]), float(scores[i]), i == best) for i, s in enumerate(settings)]
     return spark.createDataFrame(rows, "setting_no int, feature_share double, max_depth int, "
@@ -395,115 +407,106 @@ def random_search_best_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   F.col("prediction").cast("int").alias("prediction")))
 
 
+NETWORK_SPACE = {
+    "activation": ["identity", "logistic", "tanh", "relu"],
+    "solver": ["sgd", "adam"],
+    "penalty": [0.0001, 0.05],
+    "learning_rate": ["constant", "adaptive"],
+    "hidden_layers": [[10, 30, 10], [20]],
+}
+N_NETWORK_SETTINGS = 20
+# First step of each solver.
+STEPS = {"sgd": 0.01, "adam": 0.003}
+NETWORK_EPOCHS = 60
+
+
+def _network_settings() -> list[nw.Setting]:
+    """Distinct sampled settings; the learning rate only counts for ``sgd``, so each network of ``adam`` stands once."""
+    space = [s | {"learning_rate": s["learning_rate"] if s["solver"] == "sgd" else None} for s in _draw(NETWORK_SPACE, 1 << 20, SEED)]
+    distinct = {json.dumps(s): s for s in space}
+    return [nw.Setting(tuple(s["hidden_layers"]), s["activation"], s["solver"], s["penalty"], s["learning_rate"], STEPS[s["solver"]])
+            for s in list(distinct.values())[:N_NETWORK_SETTINGS]]
+
+
+def _network_scores(spark: SparkSession, data_dir: str) -> list[tuple[nw.Setting, float]]:
+    """Every sampled setting with its mean accuracy over the held folds, which are the same for all."""
+    matrix, _ = _Features(spark, data_dir).matrix()
+    train = _with_folds(matrix.where("in_train").withColumn("label", F.col("liked")))
+    settings = _network_settings()
+    _, history = nw.fit_networks(train, settings, held=range(N_FOLDS), epochs=NETWORK_EPOCHS, seed=SEED)
+    scored = history.where(F.col("epoch") == NETWORK_EPOCHS).groupBy("setting").agg(F.coalesce(F.avg("held_accuracy"), F.lit(0.0)).alias("accuracy")).collect()
+    accuracy = {row.setting: row.accuracy for row in scored}
+    return [(setting, accuracy.get(i, 0.0)) for i, setting in enumerate(settings)]
+
+
+def _best(scores: list[float]) -> int:
+    """Index of the largest score, the first among equals."""
+    return max(range(len(scores)), key=lambda i: (scores[i], -i))
+
+
+def network_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of 20 sampled network settings; the best is flagged."""
+    scored = _network_scores(spark, data_dir)
+    best = _best([score for _, score in scored])
+    rows = [(i + 1, s.activation, s.solver, s.penalty, s.learning_rate, list(s.hidden), score, i == best) for i, (s, score) in enumerate(scored)]
+    return spark.createDataFrame(rows, "setting_no int, activation string, solver string, penalty double, learning_rate string, "
+                                       "hidden_layers array<int>, cv_accuracy double, best boolean")
+
+
+def network_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the best network setting on all training rows; per-class report on the test set."""
+    scored = _network_scores(spark, data_dir)
+    setting = scored[_best([score for _, score in scored])][0]
+    matrix, _ = _Features(spark, data_dir).matrix()
+    train = matrix.where("in_train").select("features", F.col("liked").alias("label"), F.lit(0).alias("fold"))
+    networks, _ = nw.fit_networks(train, [setting], epochs=NETWORK_EPOCHS, seed=SEED)
+    test = matrix.where(F.col("split") == "test").withColumn("probability", nw.network_probability(networks[0, -1]))
+    return ev.classification_report(test.select(F.col("liked").alias("label"), (F.col("probability") > 0.5).cast("int").alias("prediction")))
+
+
 FAMILY_SPACES = {
     "decision_tree": ({"max_depth": [None, 2, 3, 4, 6, 8, 10, 20]}, 5),
     "logistic": ({"penalty": ["l1", "l2", "elasticnet", "none"], "c": [0.01, 0.1, 1.0, 10.0, 100.0]}, 15),
-    "mlp": ({"layers": [(10, 30, 10), (20,)], "max_iter": [50, 100], "step": [0.01, 0.03, 0.1, 0.3, 1.0]}, 20),
 }
 
 
-def _family_grid(family: str, settings: list[dict], n: int, d: int):
+def _family_grid(family: str, settings: list[dict], n: int):
     """One estimator per family and one param map per sampled setting."""
     if family == "decision_tree":
         est = DecisionTreeClassifier(featuresCol="fvec", labelCol="label", seed=SEED)
         return est, [{est.maxDepth: 30 if s["max_depth"] is None else s["max_depth"]} for s in settings]
-    if family == "logistic":
-        est = LogisticRegression(featuresCol="fvec", labelCol="label", standardization=False)
-        mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5, "none": 0.0}
-        return est, [{est.regParam: 0.0 if s["penalty"] == "none" else 1.0 / (s["c"] * max(n, 1)),
-                      est.elasticNetParam: mix[s["penalty"]]} for s in settings]
-    # Only plain gradient descent heeds the step size.
-    est = MultilayerPerceptronClassifier(featuresCol="fvec", labelCol="label", solver="gd", seed=SEED)
-    return est, [{est.layers: [max(d, 1), *s["layers"], 2], est.maxIter: s["max_iter"], est.stepSize: s["step"]}
-                 for s in settings]
+    est = LogisticRegression(featuresCol="fvec", labelCol="label", standardization=False)
+    mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5, "none": 0.0}
+    return est, [{est.regParam: 0.0 if s["penalty"] == "none" else 1.0 / (s["c"] * max(n, 1)),
+                  est.elasticNetParam: mix[s["penalty"]]} for s in settings]
 
 
 def random_search_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled settings of tree, logistic and network models, each scored by 5-fold CV accuracy.
-
-    Each family is one cross-validation over its sampled param maps, so the
-    folds are split and cached once per family and fits run side by side.
-    """
-    train, _, d = _model_data(spark, data_dir)
+    """Sampled settings of tree, logistic and network models, each scored by 5-fold CV accuracy."""
+    train, _, _ = _model_data(spark, data_dir)
     folded = materialize(_with_folds(train), "review-folds")
     n = folded.count()
-    rows = []
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    scored = {"network": [(setting._asdict(), score) for setting, score in _network_scores(spark, data_dir)]}
     for family, (space, k) in FAMILY_SPACES.items():
-        settings = _draw(space, k, SEED)
-        est, grid = _family_grid(family, settings, n, d)
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=N_FOLDS,
-                            evaluator=evaluator, parallelism=4, seed=SEED)
-        scores = [float(m) for m in cv.fit(folded).avgMetrics]
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        for i, (s, sc) in enumerate(zip(settings, scores)):
-            rows.append((family, i + 1, json.dumps(s, sort_keys=True), sc, i == best))
+        settings = _distinct_settings(_draw(space, 1 << 20, SEED))[:k]
+        est, grid = _family_grid(family, settings, n)
+        scored[family] = list(zip(settings, _cross_validated(est, grid, folded)))
+    rows = []
+    for family, found in scored.items():
+        best = _best([score for _, score in found])
+        rows += [(family, i + 1, json.dumps(setting, sort_keys=True), score, i == best) for i, (setting, score) in enumerate(found)]
     return spark.createDataFrame(rows, "family string, setting_no int, params string, cv_accuracy double, "
                                        "best boolean")
 
 
-OOB_STEP = 50
-OOB_MAX = 500
-# Trees that are grown at the same time, and trees whose votes one query adds up.
-OOB_PARALLEL, OOB_VOTES = 8, 10
-
-
-def _sample_weight(tree: int):
-    """How often a review is in the bootstrap sample of ``tree``: Poisson(1), from a hash of both."""
-    digits = F.substring(F.md5(F.concat(F.lit(f"{SEED}:{tree}:"), F.col("review_id").cast("string"))), 1, 13)
-    return _poisson1((F.conv(digits, 16, 10).cast("double") + 0.5) / float(1 << 52))
-
-
-def _grow_tree(train: DataFrame, tree: int):
-    """One tree of the forest, grown on its own sample."""
-    forest = RandomForestClassifier(featuresCol="fvec", labelCol="label", weightCol="w", numTrees=1, maxDepth=30, bootstrap=False,
-                                    featureSubsetStrategy="sqrt", seed=SEED + tree, predictionCol="p", probabilityCol="", rawPredictionCol="")
-    return forest.fit(train.withColumn("w", _sample_weight(tree)).where("w > 0"))
-
-
-def _with_oob_votes(votes: DataFrame, trees: range) -> DataFrame:
-    """Add to ``vn`` the number of ``trees`` that left a review out of their sample, and to ``v1`` how many of these vote for label 1."""
-    with ThreadPool(OOB_PARALLEL) as pool:
-        models = pool.map(inheritable_thread_target(votes.sparkSession)(lambda tree: _grow_tree(votes, tree)), trees)
-    for first in range(0, len(trees), OOB_VOTES):
-        for tree, model in list(zip(trees, models))[first: first + OOB_VOTES]:
-            out = _sample_weight(tree) == 0
-            votes = model.transform(votes).withColumns({"v1": F.col("v1") + F.when(out, F.col("p")).otherwise(0.0),
-                                                        "vn": F.col("vn") + out.cast("int")}).drop("p")
-        votes = materialize(votes, "review-oob-votes")
-    return votes
+OOB_STEP, OOB_MAX = 50, 500
 
 
 def forest_oob_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-bag accuracy as the forest grows by 50 trees up to 500.
-
-    Each tree is grown on its own seeded bootstrap of the training rows and has
-    one vote on every row that its sample left out; votes add up as trees are added.
-    """
-    train, _, _ = _model_data(spark, data_dir)
-    votes = materialize(train.select("review_id", "label", "fvec", F.lit(0.0).alias("v1"), F.lit(0).alias("vn")), "review-oob-votes")
-    rows = []
-    for n_trees in range(OOB_STEP, OOB_MAX + 1, OOB_STEP):
-        votes = _with_oob_votes(votes, range(n_trees - OOB_STEP, n_trees))
-        acc = votes.where(F.col("vn") > 0).agg(
-            F.avg(((F.col("v1") * 2 > F.col("vn")).cast("double") == F.col("label")).cast("double"))).first()[0]
-        rows.append((n_trees, float(acc) if acc is not None else None))
-    return spark.createDataFrame(rows, "n_trees int, oob_accuracy double")
-
-
-def _poisson1(u):
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u`` in (0, 1)."""
-    e = math.exp(-1.0)
-    cdf, p, expr = e, e, F.lit(0)
-    cuts = []
-    for k in range(1, 12):
-        cuts.append((cdf, k - 1))
-        p = p / k
-        cdf += p
-    expr = F.lit(11)
-    for c, k in reversed(cuts):
-        expr = F.when(u <= F.lit(c), F.lit(k)).otherwise(expr)
-    return expr.cast("double")
+    """Out-of-bag accuracy as the forest grows by 50 trees up to 500, each with its own bootstrap sample."""
+    matrix, _ = _Features(spark, data_dir).matrix()
+    train = matrix.where("in_train").select(F.col("review_id").alias("id"), F.col("liked").alias("label"), "features")
+    return out_of_bag_accuracy(grown_forest(train, OOB_MAX, SEED), OOB_MAX, OOB_STEP, SEED)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

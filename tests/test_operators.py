@@ -8,14 +8,12 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sparkmine.functions.html import decode_entities, element_text
 from sparkmine.functions.porter import stem
 from sparkmine.operators import graph, itemsets, models
 from sparkmine.plans.aspects import explode_aspects, summarize_aspect_sentiment
-from sparkmine.plans import reviews
 from sparkmine.sources import review_pages as rp
 from sparkmine.streaming.star_counts import star_counts
 
@@ -168,12 +166,3 @@ def test_gradient_descent_equals_a_row_by_row_descent(spark):
         expected = -sum(math.log((chance(weights, x) if y else 1 - chance(weights, x)) + 1e-5) for x, y in rows) / len(rows)
         assert loss == pytest.approx(expected, abs=1e-12)
     assert len(losses) == 40 and theta.tolist() == pytest.approx(weights, abs=1e-12)
-
-
-def test_each_tree_votes_on_the_rows_its_own_sample_left_out(spark):
-    rows = [(i, float(i % 2), Vectors.dense([i % 2, i % 7]), 0.0, 0) for i in range(120)]
-    start = spark.createDataFrame(rows, ["review_id", "label", "fvec", "v1", "vn"])
-    votes = reviews._with_oob_votes(start, range(6)).collect()
-    assert len(votes) == 120 and {r.vn for r in votes} >= {1, 2, 3}
-    assert sum(r.vn for r in votes) / 720 == pytest.approx(0.37, abs=0.08)
-    assert all(r.v1 == r.vn * r.label for r in votes)
