@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.components import connected_components
-from sparkmine.session import materialize
+from sparkmine.session import discard, materialize
 from sparkmine.sources.tables import read_table
 
 # Shorter lines, in words or characters, repeat only word for word: one changed word would be too much of them.
 LEAST_WORDS, LEAST_LENGTH = 5, 10
 SIMILARITY = 0.8
-# About so many runs of words stand for a line, however long it is.  Of pairs with a fifth of their words edited, 3 in 10,000 then
-# share none if the edits stand anywhere, and 2 in 100 if they are evenly spread; with fewer edits it is far less.
-SAMPLE = 20
+# Lines meet under pairs of their longest words, at most so many.  Up to 19 words that finds every pair of similar lines.  Of longer lines it
+# misses those where a fifth of the words were edited and only one of the five longest was spared, 7 in 1,000; with fewer edits it is far less.
+LONGEST = 5
+# One character for each word, by hash.
+LETTERS = [chr(0x100 + i) for i in range(1024)]
 SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words, so each of their characters counts as one.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
@@ -30,25 +32,20 @@ def spaced(text: Column) -> Column:
     return F.lower(F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text))
 
 
-def word_runs(words: Column, length: int) -> Column:
-    """Hashes of all runs of ``length`` words."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
+def longest_words(words: Column) -> Column:
+    """Numbers of the longest words, longest first and equally long ones by hash: an order that is the same in all lines and puts rare words first.
 
+    Similar lines have all but a fifth of the longer one's words in common.  So the first two words that both have stand among the first
+    ``size / 5 + 2`` of either.
+    """
+    numbers = F.transform(words, lambda word: F.shiftleft(F.least(F.length(word), F.lit(63)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7)))
+    return F.slice(F.sort_array(numbers, asc=False), F.lit(1), F.least(F.floor(F.size(words) / 5).cast("int") + 2, F.lit(LONGEST)))
 
-def block_keys(words: Column) -> Column:
-    """Keys of which two lines share one if at most a fifth of the longer one's words were edited.
 
-    Such edits leave a run of four words whole in 20 words or more, and one of three in 10 or more.  Of 5 to 9 words one
-    may differ: without it, both lines are equal.  The shorter line of a pair can have a fifth fewer words, so the ranges overlap.
-    Long lines keep the runs with the smallest hashes, about ``SAMPLE`` of them, which are the same in all lines that have them.
-    """
-    n = F.size(words)
-    one_less = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(
-        F.lit(1), F.when(i == 0, words).otherwise(F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, n)))))
-    threes, fours = word_runs(words, 3), word_runs(words, 4)
-    sample = F.filter(fours, lambda h: F.shiftrightunsigned(h, 32) * (n - 3) < SAMPLE << 32)
-    return F.array_distinct(F.when(n < 8, one_less).when(n < 10, F.concat(one_less, threes)).when(n < 16, threes)
-                            .when(n < 20, F.concat(threes, fours)).otherwise(sample))
+def block_keys(longest: Column) -> Column:
+    """A key for every pair of the ``longest`` words."""
+    pairs = [F.when(F.size(longest) > j, F.xxhash64(F.get(longest, F.lit(i)), F.get(longest, F.lit(j)))) for j in range(LONGEST) for i in range(j)]
+    return F.array_distinct(F.array_compact(F.array(*pairs)))
 
 
 def shared_blocks(lines: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ def shared_blocks(lines: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("block").orderBy("size", "line_hash")
     line = F.struct("line_hash", "size")
-    keyed = lines.select("line_hash", "size", F.explode("keys").alias("block"))
+    keyed = lines.select("line_hash", "size", F.explode(block_keys(F.col("longest"))).alias("block"))
     return keyed.select("block", "line_hash", "size", F.lag(line).over(order).alias("before"), F.lead("line_hash").over(order).alias("after"),
                         F.first(line).over(order).alias("first")).where("before IS NOT NULL OR after IS NOT NULL").drop("after")
 
@@ -89,31 +86,21 @@ def separate_pairs(blocks: DataFrame, groups: DataFrame, compared: DataFrame) ->
         compared, ["a", "b"], "left_anti")
 
 
-def first_places(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Where to read the lines of ``pairs`` (a, b): (doc, text_hash, wanted), each line at its first place."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct().join(distinct, "line_hash")
-    return wanted.groupBy("first.doc", "first.text_hash").agg(F.collect_set(F.struct("line_hash", "first.place")).alias("wanted"))
-
-
 def word_letters(words: Column) -> Column:
-    """One character per word, chosen by its hash from the 20,000 that follow U+4E00, so that an edit of a word is one edit of the text."""
-    code = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+    """One character per word, so that an edit of a word is one edit of the text."""
+    letters = F.array(*map(F.lit, LETTERS))
+    return F.array_join(F.transform(words, lambda word: F.element_at(letters, F.pmod(F.xxhash64(word), F.lit(len(LETTERS))).cast("int") + 1)), "")
 
 
-def similar_pairs(pairs: DataFrame, places: DataFrame, rows: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) of lines whose edit similarity, counted in words, is at least ``SIMILARITY``.
 
     The time an edit distance takes grows with the square of the length, so a line of a whole document is only affordable in words.
     """
-    texts = (rows.alias("r").join(places.alias("p"), F.col("r.doc").eqNullSafe(F.col("p.doc")) & (F.col("r.text_hash") == F.col("p.text_hash")))
-             .select(F.split("content", "\n").alias("all"), F.explode("wanted").alias("want"))
-             .select("want.line_hash", word_letters(line_words(spaced(F.element_at("all", F.col("want.place") + 1)))).alias("line")))
-    texts = materialize(texts.dropDuplicates(["line_hash"]), "line-texts")
     # Pairs are small but take long to compare, so they are dealt out by number, not by bytes.
     dealt = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-    both = (dealt.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("a_line")), "a")
-            .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("b_line")), "b"))
+    both = (dealt.join(texts.select(F.col("line_hash").alias("a"), F.col("letters").alias("a_line")), "a")
+            .join(texts.select(F.col("line_hash").alias("b"), F.col("letters").alias("b_line")), "b"))
     # Integers, because 10 * (1 - 0.8) is a little less than 2.
     most = F.expr(f"int(greatest(length(a_line), length(b_line)) * {round(100 * (1 - SIMILARITY))} div 100)")
     return both.withColumn("most", most).where("levenshtein(a_line, b_line, most) >= 0").select("a", "b")
@@ -137,20 +124,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     words = F.col("line.words")
     loose = (F.size(words) >= LEAST_WORDS) & (F.col("line.length") >= LEAST_LENGTH)
     lines = materialize(found.select("doc", "text_hash", "place", F.when(loose, F.xxhash64(words)).otherwise(F.col("line.exact")).alias("line_hash"),
-                                     F.size(words).alias("size"), F.when(loose, block_keys(words)).alias("keys")), "lines")
+                                     F.size(words).alias("size"), F.when(loose, longest_words(words)).alias("longest"),
+                                     F.when(loose, word_letters(words)).alias("letters")), "lines")
     where = F.struct("doc", "text_hash", "place")
-    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.count("*").alias("n")), "distinct-lines")
-    keyed = lines.where("keys IS NOT NULL").groupBy("line_hash").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
-    blocks = materialize(shared_blocks(keyed), "line-blocks")
+    distinct = materialize(lines.groupBy("line_hash").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
+                                                          F.first("longest").alias("longest")), "distinct-lines")
+    blocks = materialize(shared_blocks(distinct.where("longest IS NOT NULL")), "line-blocks")
+    texts = materialize(lines.select("line_hash", "letters").join(blocks.select("line_hash").distinct(), "line_hash", "left_semi")
+                        .dropDuplicates(["line_hash"]), "line-texts")
     # Neighbours connect most similar lines; only lines that are still apart after that are compared with all others of their blocks.
     pairs = materialize(neighbour_pairs(blocks), "line-pairs")
-    links = materialize(similar_pairs(pairs, first_places(pairs, distinct).hint("merge"), rows), "line-links")
+    links = materialize(similar_pairs(pairs, texts), "line-links")
     groups = connected_components(links)
     apart = materialize(separate_pairs(blocks, groups, pairs), "line-pairs")
     if not apart.isEmpty():
-        # Few lines are left as a rule.  Their places are written so that Spark knows the size and can spare the texts a shuffle.
-        places = materialize(first_places(apart, distinct), "line-places")
-        groups = connected_components(links.union(similar_pairs(apart, places, rows)))
+        groups = connected_components(links.union(similar_pairs(apart, texts)))
+    discard(blocks, texts, pairs, links, apart)
 
     named = distinct.join(groups.select(F.col("node").alias("line_hash"), "component"), "line_hash", "left").select(
         "line_hash", "first", "n", F.coalesce("component", "line_hash").alias("component"))
@@ -181,6 +170,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the numbers, from 0, of its lines that stand elsewhere already, and how many these are."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = with_repeated_lines(docs, "doc_id", "text", "repeated_lines")
-    places = F.coalesce("repeated_lines", F.array().cast("array<int>"))
-    return found.select("doc_id", places.alias("repeated_lines"), F.size(places).alias("n_repeated"))
+    found = repeated_lines(docs).withColumnRenamed("doc", "doc_id")
+    # Keys are unique here, and without the texts few bytes are left to join.
+    places = F.coalesce("places", F.array().cast("array<int>"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", places.alias("repeated_lines"), F.size(places).alias("n_repeated"))
