@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from sparkmine.sources.tables import read_table
 # Shorter lines, in words or characters, repeat only word for word: one changed word would be too much of them.
 LEAST_WORDS, LEAST_LENGTH = 5, 10
 SIMILARITY = 0.8
-# Lines meet under pairs of their longest words, at most so many.  Up to 19 words that finds every pair of similar lines.  Of longer lines it
-# misses those where a fifth of the words were edited and only one of the five longest was spared, 7 in 1,000; with fewer edits it is far less.
-LONGEST = 5
+# Lines meet under two, and some then under three, of so many of their longest words.  Up to 19 words that finds every pair of similar lines.
+# Of longer ones with a fifth of their words edited, 7 in 1,000 have fewer than two of the first five in common and 2 in 100 fewer than three of
+# all six; with fewer edits it is far less.
+LONGEST = 6
 # One character for each word, by hash.
 LETTERS = [chr(0x100 + i) for i in range(1024)]
 SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"
@@ -32,20 +35,25 @@ def spaced(text: Column) -> Column:
     return F.lower(F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text))
 
 
-def longest_words(words: Column) -> Column:
-    """Numbers of the longest words, longest first and equally long ones by hash: an order that is the same in all lines and puts rare words first.
+def word_numbers(words: Column) -> Column:
+    """A number for each word: its length in the highest bits, its hash in the others."""
+    return F.transform(words, lambda word: F.shiftleft(F.least(F.length(word), F.lit(63)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7)))
+
+
+def longest_words(numbers: Column) -> Column:
+    """The longest words of a line, longest first and equally long ones by hash: an order that is the same in all lines and puts rare words first.
 
-    Similar lines have all but a fifth of the longer one's words in common.  So the first two words that both have stand among the first
-    ``size / 5 + 2`` of either.
+    Similar lines have all but a fifth of the longer one's words in common.  So the first three words that both have stand among the first
+    ``size / 5 + 3`` of either, and the first two among one less.
     """
-    numbers = F.transform(words, lambda word: F.shiftleft(F.least(F.length(word), F.lit(63)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7)))
-    return F.slice(F.sort_array(numbers, asc=False), F.lit(1), F.least(F.floor(F.size(words) / 5).cast("int") + 2, F.lit(LONGEST)))
+    return F.slice(F.sort_array(numbers, asc=False), F.lit(1), F.least(F.floor(F.size(numbers) / 5).cast("int") + 3, F.lit(LONGEST)))
 
 
-def block_keys(longest: Column) -> Column:
-    """A key for every pair of the ``longest`` words."""
-    pairs = [F.when(F.size(longest) > j, F.xxhash64(F.get(longest, F.lit(i)), F.get(longest, F.lit(j)))) for j in range(LONGEST) for i in range(j)]
-    return F.array_distinct(F.array_compact(F.array(*pairs)))
+def block_keys(longest: Column, words: int) -> Column:
+    """A key for every two or three of the ``longest`` words; those of two leave the last word out."""
+    number = [F.get(longest, F.lit(i)) for i in range(LONGEST)]
+    keys = [F.when(F.size(longest) > chosen[-1] + 3 - words, F.xxhash64(*(number[i] for i in chosen))) for chosen in combinations(range(LONGEST + words - 3), words)]
+    return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
 def shared_blocks(lines: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def shared_blocks(lines: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("block").orderBy("size", "line_hash")
     line = F.struct("line_hash", "size")
-    keyed = lines.select("line_hash", "size", F.explode(block_keys(F.col("longest"))).alias("block"))
+    keyed = lines.select("line_hash", "size", F.explode(block_keys(F.col("longest"), 2)).alias("block"))
     return keyed.select("block", "line_hash", "size", F.lag(line).over(order).alias("before"), F.lead("line_hash").over(order).alias("after"),
                         F.first(line).over(order).alias("first")).where("before IS NOT NULL OR after IS NOT NULL").drop("after")
 
@@ -72,24 +80,27 @@ def neighbour_pairs(blocks: DataFrame) -> DataFrame:
         F.least("line_hash", "other.line_hash").alias("a"), F.greatest("line_hash", "other.line_hash").alias("b")).distinct()
 
 
-def separate_pairs(blocks: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+def separate_pairs(blocks: DataFrame, lines: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
     """The near pairs (a, b) of ``blocks`` that ``groups`` (node, component) does not connect yet, without those ``compared``.
 
-    Blocks whose lines are all in one group, as most large ones are, have none and are left out before lines meet.
+    Blocks whose lines are all in one group, as most large ones are, have none and are left out.  The lines of the others meet again
+    under three words, so that two common words alone do not bring all lines that have them together.
     """
-    named = blocks.join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
+    named = blocks.select("block", "line_hash", "size").join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
         "block", "line_hash", "size", F.coalesce("component", "line_hash").alias("component"))
     split = named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = named.join(split.select("block"), "block")
+    again = named.join(split.select("block"), "block").select("line_hash", "size", "component").distinct()
+    rows = again.join(lines.select("line_hash", "longest"), "line_hash").select(
+        "line_hash", "size", "component", F.explode(block_keys(F.col("longest"), 3)).alias("block"))
     met = rows.alias("l").join(rows.alias("r"), "block").where((F.col("l.component") < F.col("r.component")) & near("l.size", "r.size"))
     return met.select(F.least("l.line_hash", "r.line_hash").alias("a"), F.greatest("l.line_hash", "r.line_hash").alias("b")).distinct().join(
         compared, ["a", "b"], "left_anti")
 
 
-def word_letters(words: Column) -> Column:
+def word_letters(numbers: Column) -> Column:
     """One character per word, so that an edit of a word is one edit of the text."""
     letters = F.array(*map(F.lit, LETTERS))
-    return F.array_join(F.transform(words, lambda word: F.element_at(letters, F.pmod(F.xxhash64(word), F.lit(len(LETTERS))).cast("int") + 1)), "")
+    return F.array_join(F.transform(numbers, lambda number: F.element_at(letters, number.bitwiseAND(len(LETTERS) - 1).cast("int") + 1)), "")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -117,9 +128,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def parts(line: Column) -> Column:
         bare = F.btrim(line, F.lit(" \t\r"))
-        return F.struct(F.length(bare).alias("length"), F.xxhash64(bare).alias("exact"), line_words(spaced(line)).alias("words"))
+        return F.struct(F.length(bare).alias("length"), F.xxhash64(bare).alias("exact"), word_numbers(line_words(spaced(line))).alias("words"))
 
-    # Words are split inside the generator, whose output is a column that later steps read instead of splitting again.
+    # Words are split and hashed inside the generator, whose output is a column that later steps read instead of splitting again.
     found = rows.select("doc", "text_hash", F.posexplode(F.transform(F.split("content", "\n"), parts)).alias("place", "line")).where("line.length > 0")
     words = F.col("line.words")
     loose = (F.size(words) >= LEAST_WORDS) & (F.col("line.length") >= LEAST_LENGTH)
@@ -136,7 +147,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = materialize(neighbour_pairs(blocks), "line-pairs")
     links = materialize(similar_pairs(pairs, texts), "line-links")
     groups = connected_components(links)
-    apart = materialize(separate_pairs(blocks, groups, pairs), "line-pairs")
+    apart = materialize(separate_pairs(blocks, distinct, groups, pairs), "line-pairs")
     if not apart.isEmpty():
         groups = connected_components(links.union(similar_pairs(apart, texts)))
     discard(blocks, texts, pairs, links, apart)
