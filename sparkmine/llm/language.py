@@ -14,6 +14,7 @@ from sparkmine.llm.features import held_out
 from sparkmine.llm.hashing import Slice, mix, slices
 from sparkmine.sources.tables import read_table
 
+COUNTED_AT_ONCE = 1 << 22
 DIMENSIONS = 1024
 MAX_PER_LANGUAGE = 5_000
 UNKNOWN = "und"
@@ -66,12 +67,17 @@ def profiles(texts: Slice) -> tuple[np.ndarray, np.ndarray]:
     grams = (letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside]
     known, which = np.unique(grams, return_inverse=True)
     bundled = np.zeros((n_texts, DIMENSIONS), np.float32)
-    if len(known):
-        counts = np.bincount(owner[2:][inside] * len(known) + which, minlength=n_texts * len(known))
-        counts = counts.reshape(n_texts, len(known)).astype(np.float32)
-        for first in range(0, len(known), 4096):
-            part = np.array([_trigram_vector(int(code)) for code in known[first: first + 4096]], np.float32)
-            bundled += counts[:, first: first + 4096] @ part
+    owner = owner[2:][inside]
+    # Many short texts have many different trigrams, so their table of counts is made in parts.
+    step = max(64, COUNTED_AT_ONCE // max(n_texts, 1))
+    if step < len(known):
+        order = np.argsort(which, kind="stable")
+        owner, which = owner[order], which[order]
+    for first in range(0, len(known), step):
+        codes = known[first: first + step]
+        own = slice(*np.searchsorted(which, [first, first + step])) if step < len(known) else slice(None)
+        counts = np.bincount(owner[own] * len(codes) + which[own] - first, minlength=n_texts * len(codes)).reshape(n_texts, -1)
+        bundled += counts.astype(np.float32) @ np.array([_trigram_vector(int(code)) for code in codes], np.float32)
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9), has_letter
 
 

@@ -15,6 +15,7 @@ BUCKETS = 1 << 18
 FACTORS = 4
 MAX_LABELLED = 30_000
 STEM_BYTES = 5
+LEAST_SEEN = 3
 
 
 def toxicity_terms(texts: Slice) -> Features:
@@ -45,8 +46,8 @@ def factorization_steps(model: np.ndarray, examples: Features, labels: np.ndarra
                         rate: float = 0.1, shrink: float = 1e-3, batch: int = 32) -> np.ndarray:
     """Adaptive gradient steps on the log loss over small batches; the model's last row holds the intercept.
 
-    Only terms that tell the classes apart take part, found by a chi-square test on the examples: the rest keep
-    weight 0, so an unknown word never moves a score.  The rarer class weighs as much as a quarter of the other.
+    Only terms of at least ``LEAST_SEEN`` examples take part, whether or not they tell the classes apart on their own, since a pair of them may.
+    The rest keep weight 0, so an unknown word never moves a score.  The rarer class weighs as much as a quarter of the other.
     """
     model = model.astype(np.float64)
     n, positive = len(labels), labels.sum()
@@ -54,10 +55,7 @@ def factorization_steps(model: np.ndarray, examples: Features, labels: np.ndarra
         return model
     owner = np.repeat(np.arange(n), np.diff(examples.bounds))
     seen = np.bincount(examples.index, minlength=len(model))
-    toxic = np.bincount(examples.index, weights=labels[owner], minlength=len(model))
-    share = positive / n
-    chi = (toxic - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9)
-    keep = (chi > 15) & (seen >= 3)
+    keep = seen >= LEAST_SEEN
     kept = keep[examples.index]
     bounds = np.concatenate([[0], np.cumsum(kept)])[examples.bounds]
     index = examples.index[kept]

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,6 +288,26 @@ def test_toxicity_is_learned_from_pairs_of_terms(spark):
     assert docs.select(toxicity.toxicity_score(unknown).alias("score")).where("score NOT BETWEEN 0.3 AND 0.7").count() == 0
 
 
+def test_toxicity_is_learned_from_terms_that_mark_nothing_apart(spark):
+    # Each of the four invented words is as common in toxic texts as in harmless ones; only two of the pairs are toxic.
+    def make(i):
+        one, other = i // 4 % 2, i // 8 % 2
+        return f"{prose(i, 15)} {('grubby', 'mouldy')[one]} {('northerner', 'islander')[other]}", int(one == other)
+    docs, labels, truth = labelled(spark, make, 4000)
+    model = toxicity.fit_toxicity(docs.where("doc_id % 4 > 0"), labels, label="mark")
+    scored = docs.where("doc_id % 4 = 0").select("doc_id", toxicity.toxicity_score(model).alias("score"))
+    assert accuracy(scored, truth) > 0.9
+
+
+def test_profiles_of_many_short_texts_are_those_of_each_alone():
+    chosen = random.Random(3)
+    texts = ["".join(chr(chosen.randrange(0x4E00, 0x9FA5)) for _ in range(15)) for _ in range(10_000)]
+    vectors = np.concatenate([language.profiles(part)[0] for part in language.slices(pa.array(texts), 1 << 20)])
+    for i in range(0, 10_000, 997):
+        alone = language.profiles(next(language.slices(pa.array(texts[i: i + 1]), 1 << 20)))[0][0]
+        assert vectors[i] == pytest.approx(alone, abs=1e-5)
+
+
 def test_language_is_learned_from_letters(spark):
     kinds = {"aa": "the thing that was", "bb": "çà où être déjà", "cc": "это просто слова"}
     rows = [(i, " ".join(random.Random(i).sample(text.split() * 5, 12)), lang) for i, (lang, text) in enumerate(list(kinds.items()) * 30)]
