@@ -12,15 +12,16 @@ import json
 import math
 import random
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -342,6 +343,7 @@ FOREST_SPACE = {
 N_FOREST_SETTINGS = 14
 N_FOLDS = 5
 SEARCH_TREES = 100
+FITS_AT_ONCE = 8
 
 
 def _draw(space: dict, k: int, seed: int) -> list[dict]:
@@ -365,13 +367,17 @@ def _distinct_settings(settings: list[dict]) -> list[dict]:
 
 
 def _cross_validated(est, grid: list[dict], folded: DataFrame) -> list[float]:
-    """Mean held-fold accuracy of each param map.
-
-    Fits run one after the other: threads of one validator would share, and overwrite, the same job properties.
-    """
+    """Mean held-fold accuracy of each param map; fits run side by side."""
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=N_FOLDS, evaluator=evaluator, parallelism=1, seed=SEED)
-    return [float(score) for score in cv.fit(folded).avgMetrics]
+
+    def score(params: dict, fold: int) -> float:
+        model = est.fit(folded.where(F.col("fold") != fold), params)
+        return evaluator.evaluate(model.transform(folded.where(F.col("fold") == fold)))
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        # Each fit is wrapped by itself: threads that share a wrapped function share, and overwrite, the properties of their jobs.
+        fits = [[pool.apply_async(inheritable_thread_target(folded.sparkSession)(score), (params, fold)) for fold in range(N_FOLDS)] for params in grid]
+        return [sum(fit.get() for fit in folds) / N_FOLDS for folds in fits]
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
