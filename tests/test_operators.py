@@ -166,3 +166,10 @@ def test_gradient_descent_equals_a_row_by_row_descent(spark):
         expected = -sum(math.log((chance(weights, x) if y else 1 - chance(weights, x)) + 1e-5) for x, y in rows) / len(rows)
         assert loss == pytest.approx(expected, abs=1e-12)
     assert len(losses) == 40 and theta.tolist() == pytest.approx(weights, abs=1e-12)
+
+
+def test_every_rating_line_is_split_once(spark):
+    from sparkmine.sources import ratings as rs
+    lines = spark.createDataFrame([("a.txt", 0, "1:"), ("a.txt", 1, "10,3,2005-01-02")], "file_name string, line_no bigint, line string")
+    plan = rs.valid_ratings(rs.rating_records(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
