@@ -173,3 +173,16 @@ def test_every_rating_line_is_split_once(spark):
     lines = spark.createDataFrame([("a.txt", 0, "1:"), ("a.txt", 1, "10,3,2005-01-02")], "file_name string, line_no bigint, line string")
     plan = rs.valid_ratings(rs.rating_records(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_shares_of_star_values_need_no_pass_of_their_own(spark, tmp_path):
+    from sparkmine.plans import ratings
+    rows = [("a.txt", i, line) for i, line in enumerate(["1:", "10,3,2005-01-02", "11,5,", "12,3,", "13,3,"])]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "rating_lines.parquet"))
+    jobs = []
+    for query in (ratings.ratings_ingest, ratings.rating_value_counts):
+        spark.sparkContext.setJobGroup(query.__name__, "count the jobs that run before any row is asked for")
+        counts = query(spark, str(tmp_path))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)))
+    assert jobs[0] == jobs[1]
+    assert sorted(counts.collect()) == [(3, 3, 0.75), (5, 1, 0.25)]
