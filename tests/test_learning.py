@@ -102,3 +102,13 @@ def test_forest_of_rows_that_cannot_be_told_apart_votes_for_the_majority(spark):
     rows = [(i, int(i % 4 > 0), [1.0, 2.0]) for i in range(80)]
     grown = forest.grown_forest(spark.createDataFrame(rows, "id long, label int, features array<double>"), 3).collect()
     assert {value for row in grown for value in np.frombuffer(row.places, np.int32)} == {forest.LEAF[1]}
+
+
+def test_examples_are_moved_once_and_not_in_every_epoch(spark, monkeypatch):
+    monkeypatch.setattr(networks, "GROUP_ROWS", 20)
+    stored, materialize = [], networks.materialize
+    monkeypatch.setattr(networks, "materialize", lambda table, name: stored.append((name, table)) or materialize(table, name))
+    examples = spark.createDataFrame(ring(60), "features array<double>, label int, fold boolean")
+    networks.fit_networks(examples, [networks.Setting((2,))], held=[1], epochs=2)
+    rounds = [table._jdf.queryExecution().executedPlan().toString() for name, table in stored if name == "network-round"]
+    assert len(rounds) == 2 and not any("Exchange" in plan for plan in rounds)
