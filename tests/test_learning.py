@@ -112,3 +112,12 @@ def test_examples_are_moved_once_and_not_in_every_epoch(spark, monkeypatch):
     networks.fit_networks(examples, [networks.Setting((2,))], held=[1], epochs=2)
     rounds = [table._jdf.queryExecution().executedPlan().toString() for name, table in stored if name == "network-round"]
     assert len(rounds) == 2 and not any("Exchange" in plan for plan in rounds)
+
+
+def test_a_forest_keeps_only_the_table_of_its_last_level(spark, monkeypatch):
+    kept, materialize, discard = [], forest.materialize, forest.discard
+    monkeypatch.setattr(forest, "materialize", lambda table, name: kept.append(materialize(table, name)) or kept[-1])
+    monkeypatch.setattr(forest, "discard", lambda table: (kept.remove(table), discard(table)), raising=False)
+    rows = [(i, i % 2, [float(i)]) for i in range(8)]
+    grown = forest.grown_forest(spark.createDataFrame(rows, "id long, label int, features array<double>"), 2)
+    assert len(kept) == 1 and grown.count() == 8
