@@ -16,6 +16,10 @@ FACTORS = 4
 MAX_LABELLED = 30_000
 STEM_BYTES = 5
 LEAST_SEEN = 3
+# A term marks toxic texts if its chi-square statistic is above this: by chance, 1 term in 10,000 is.
+LEAST_CHI_SQUARE = 15
+# Terms of at least this share of the examples take part even if they mark nothing.
+FREQUENT = 0.1
 
 
 def toxicity_terms(texts: Slice) -> Features:
@@ -42,20 +46,42 @@ def _raw_score(model: np.ndarray, terms: Features) -> tuple[np.ndarray, np.ndarr
     return model[-1, 0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares), sums
 
 
+def marking_terms(examples: Features, owner: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Which terms of at least ``LEAST_SEEN`` examples are more or less common in toxic texts than chance explains; ``owner`` is each feature's text."""
+    share = labels.mean() if len(labels) else 0.0
+    seen = np.bincount(examples.index, minlength=n_terms)
+    toxic = np.bincount(examples.index, weights=labels[owner], minlength=n_terms)
+    chi = (toxic - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9)
+    return (chi > LEAST_CHI_SQUARE) & (seen >= LEAST_SEEN)
+
+
+def learned_terms(examples: Features, owner: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Which terms take part: those that mark toxic texts, alone or in company of one that does, and all frequent ones.
+
+    Pairs of frequent terms may be toxic though neither term marks anything.  Of the many rare words of a text, those that mark
+    nothing would only let the model learn its examples by heart.
+    """
+    alone = marking_terms(examples, owner, labels, n_terms)
+    beside = np.zeros(len(labels), bool)
+    beside[owner[alone[examples.index]]] = True
+    met = beside[owner]
+    company = marking_terms(Features(examples.bounds, examples.index[met], examples.value[met]), (np.cumsum(beside) - 1)[owner[met]], labels[beside], n_terms)
+    return alone | company | (np.bincount(examples.index, minlength=n_terms) >= max(LEAST_SEEN, FREQUENT * len(labels)))
+
+
 def factorization_steps(model: np.ndarray, examples: Features, labels: np.ndarray, least_steps: int = 600,
                         rate: float = 0.1, shrink: float = 1e-3, batch: int = 32) -> np.ndarray:
     """Adaptive gradient steps on the log loss over small batches; the model's last row holds the intercept.
 
-    Only terms of at least ``LEAST_SEEN`` examples take part, whether or not they tell the classes apart on their own, since a pair of them may.
-    The rest keep weight 0, so an unknown word never moves a score.  The rarer class weighs as much as a quarter of the other.
+    Only ``learned_terms`` take part.  The rest keep weight 0, so an unknown word never moves a score.  The rarer class weighs as much
+    as a quarter of the other.
     """
     model = model.astype(np.float64)
     n, positive = len(labels), labels.sum()
     if not 0 < positive < n:
         return model
     owner = np.repeat(np.arange(n), np.diff(examples.bounds))
-    seen = np.bincount(examples.index, minlength=len(model))
-    keep = seen >= LEAST_SEEN
+    keep = learned_terms(examples, owner, labels, len(model))
     kept = keep[examples.index]
     bounds = np.concatenate([[0], np.cumsum(kept)])[examples.bounds]
     index = examples.index[kept]

@@ -299,6 +299,17 @@ def test_toxicity_is_learned_from_terms_that_mark_nothing_apart(spark):
     assert accuracy(scored, truth) > 0.9
 
 
+def test_toxicity_is_found_among_many_harmless_words(spark):
+    # Invented texts: one word marks the toxic ones, and 200 of 4,000 others mark nothing.
+    def make(i):
+        pick = random.Random(i)
+        return " ".join([*(f"w{pick.randrange(4_000)}x" for _ in range(200)), *["grubby"] * (i % 10 == 3)]), int(i % 10 == 3)
+    docs, labels, truth = labelled(spark, make, 2000)
+    model = toxicity.fit_toxicity(docs.where("doc_id % 3 > 0"), labels, label="mark")
+    score = {r.doc_id: r.score for r in docs.where("doc_id % 3 = 0").select("doc_id", toxicity.toxicity_score(model).alias("score")).collect()}
+    assert all((score[i] >= 0.7) == bool(truth[i]) for i in score if i in truth)
+
+
 def test_profiles_of_many_short_texts_are_those_of_each_alone():
     chosen = random.Random(3)
     texts = ["".join(chr(chosen.randrange(0x4E00, 0x9FA5)) for _ in range(15)) for _ in range(10_000)]
