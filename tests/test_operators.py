@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.html import decode_entities, element_text
 from sparkmine.functions.porter import stem
 from sparkmine.operators import graph, itemsets, models
+from sparkmine.plans import airline
 from sparkmine.plans.aspects import explode_aspects, summarize_aspect_sentiment
 from sparkmine.sources import review_pages as rp
 from sparkmine.streaming.star_counts import star_counts
@@ -186,3 +187,14 @@ def test_shares_of_star_values_need_no_pass_of_their_own(spark, tmp_path):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)))
     assert jobs[0] == jobs[1]
     assert sorted(counts.collect()) == [(3, 3, 0.75), (5, 1, 0.25)]
+
+
+def test_document_vectors_are_means_over_all_words(spark, capsys):
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "?"]), (2, ["?"]), (3, []), (4, None)], "id long, words array<string>")
+    vectors = spark.createDataFrame([("a", [1.0] * 50), ("b", [float(i) for i in range(50)]), ("c", [9.0] * 50)], "word string, vector array<float>")
+    found = airline._doc_vectors(docs, vectors, "words", ["id"])
+    assert {r.id: r.vector for r in found.collect()} == {1: [(2 + i) / 4 for i in range(50)], 2: [0.0] * 50, 3: [0.0] * 50, 4: [0.0] * 50}
+    # A vector moves as one row, not as one for each of its values.
+    capsys.readouterr()
+    found.explain(True)
+    assert "posexplode" not in capsys.readouterr().out
