@@ -47,6 +47,21 @@ def test_networks_learn_in_one_group_and_in_several(spark, monkeypatch, group_ro
     assert sum((row.p > 0.5) == row.label for row in scored) / len(scored) > 0.9
 
 
+@pytest.mark.parametrize("solver", ["sgd", "adam"])
+def test_networks_trained_together_learn_what_each_learns_alone(solver):
+    chosen = np.random.default_rng(5)
+    x, y = chosen.normal(size=(50, 3)), chosen.integers(0, 2, 50).astype(float)
+    setting = networks.Setting((4, 2), "tanh", solver, 0.1, step=0.01)
+    # Orders of different lengths end in mini-batches that the networks do not share.
+    orders = [chosen.permutation(50)[:n] for n in (50, 37)]
+    together = np.stack([networks.start_state(setting, 3, seed) for seed in (1, 2)])
+    alone = together.copy()
+    networks.run_epoch(setting, 3, together, x, y, orders, 8)
+    for i in range(2):
+        networks.run_epoch(setting, 3, alone[i: i + 1], x, y, orders[i: i + 1], 8)
+    assert together == pytest.approx(alone) and together[:, -4].tolist() == [7, 5]
+
+
 def test_network_is_read_as_it_was_saved(spark, tmp_path):
     setting = networks.Setting((3, 2), "relu", "sgd", 0.1, "constant")
     network = networks.Network(setting, 4, networks.start_state(setting, 4, 7)[:networks.n_parameters(setting, 4)])
