@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from sparkmine.operators import forest, networks
+from sparkmine.plans import reviews
 
 
 @pytest.mark.parametrize("activation", sorted(networks.ACTIVATIONS))
@@ -136,3 +137,26 @@ def test_a_forest_keeps_only_the_table_of_its_last_level(spark, monkeypatch):
     rows = [(i, i % 2, [float(i)]) for i in range(8)]
     grown = forest.grown_forest(spark.createDataFrame(rows, "id long, label int, features array<double>"), 2)
     assert len(kept) == 1 and grown.count() == 8
+
+
+def test_a_search_and_its_report_build_the_features_once(spark, monkeypatch):
+    rows = [(i, i % 2, "test" if i % 5 == 0 else "rest", i % 5 > 0, [float(i % 2), float(i % 3)]) for i in range(60)]
+    matrix = spark.createDataFrame(rows, "review_id long, liked int, split string, in_train boolean, features array<double>")
+    built = []
+
+    class Features:
+        def __init__(self, *_):
+            built.append(self)
+
+        def matrix(self):
+            return matrix, ["a", "b"]
+
+    monkeypatch.setattr(reviews, "_Features", Features)
+    monkeypatch.setattr(reviews, "N_FOLDS", 2)
+    monkeypatch.setattr(reviews, "N_FOREST_SETTINGS", 1)
+    monkeypatch.setattr(reviews, "N_NETWORK_SETTINGS", 1)
+    monkeypatch.setattr(reviews, "NETWORK_EPOCHS", 2)
+    monkeypatch.setattr(reviews, "FAMILY_SPACES", {"decision_tree": ({"max_depth": [2]}, 1)})
+    for job in (reviews.network_search_report,):
+        built.clear()
+        assert job(spark, "").count() > 0 and len(built) == 1
