@@ -157,6 +157,6 @@ def test_a_search_and_its_report_build_the_features_once(spark, monkeypatch):
     monkeypatch.setattr(reviews, "N_NETWORK_SETTINGS", 1)
     monkeypatch.setattr(reviews, "NETWORK_EPOCHS", 2)
     monkeypatch.setattr(reviews, "FAMILY_SPACES", {"decision_tree": ({"max_depth": [2]}, 1)})
-    for job in (reviews.network_search_report, reviews.random_search_all_families):
+    for job in (reviews.random_search_best_report, reviews.network_search_report, reviews.random_search_all_families):
         built.clear()
         assert job(spark, "").count() > 0 and len(built) == 1
