@@ -20,7 +20,11 @@ Plan shape (friend recommendation):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+import operator
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.session import materialize
@@ -113,27 +117,45 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
     recommendation_lines(recs).write.mode("errorifexists").text(path)
 
 
-def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, precision: float = 1e-4, steps_at_once: int = 4,
+def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, precision: float = 1e-4, steps_at_once: int = 5,
               most_steps: int = 400) -> DataFrame:
     """Share of time that a random walk over ``edges`` (user_id, friend_id) spends at each of ``nodes`` (user_id): (user_id, score).
 
     The walk follows a link with the chance ``follow``, else, or where there is none, it starts anew at any node.  Repeated edges count once,
     and edges from a node to itself do not count.  Starting anew gives all nodes the same share, so it only scales the scores, and
-    the walks that end are not tracked but made up for by scaling the sum to 1.  Ends when no score has
-    changed by more than ``precision`` of itself; what all later steps could add is below ``follow / (1 - follow)`` times that.
+    the walks that end are not tracked but made up for by scaling the sum to 1.  Ends when a step changes no score by more than
+    ``precision`` of itself.  After every ``steps_at_once`` steps the scores go on from the mix of them that a step would change least.
     """
-    links = edges.where("user_id <> friend_id").distinct()
+    links = materialize(edges.where("user_id <> friend_id").select("user_id", "friend_id").distinct(), "influence-links")
     n_links = links.groupBy("user_id").agg(F.count("*").alias("n_links"))
-    links = materialize(links.join(n_links, "user_id"), "influence-links")
-    scores = materialize(nodes.distinct().withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}), "influence-scores")
+    start = materialize(nodes.distinct().join(n_links, "user_id", "left").withColumn("score_0", F.lit(1.0)), "influence-scores")
+    names = [f"score_{i}" for i in range(steps_at_once + 1)]
+    changes = [F.col(after) - F.col(before) for before, after in zip(names, names[1:])]
     for _ in range(0, most_steps, steps_at_once):
-        moved = scores
-        for _ in range(steps_at_once):
-            given = links.join(moved, "user_id").groupBy(F.col("friend_id").alias("user_id")).agg(F.sum(F.col("score") / F.col("n_links")).alias("given"))
-            moved = moved.join(given, "user_id", "left").select(
-                "user_id", (1.0 + follow * F.coalesce("given", F.lit(0.0))).alias("score"), F.col("score").alias("before"))
+        moved = start
+        for before, after in zip(names, names[1:]):
+            shares = moved.where("n_links > 0").select("user_id", (F.col(before) / F.col("n_links")).alias("share"))
+            given = links.join(shares, "user_id").groupBy(F.col("friend_id").alias("user_id")).agg(F.sum("share").alias("given"))
+            moved = moved.join(given, "user_id", "left").withColumn(after, 1.0 + follow * F.coalesce("given", F.lit(0.0))).drop("given")
         scores = materialize(moved, "influence-scores")
-        total, change = scores.agg(F.sum("score"), F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()
+        products = [F.sum(one * other) for one in changes for other in changes]
+        total, change, *products = scores.agg(F.sum(names[-1]), F.max(F.abs(changes[-1]) / F.col(names[-1])), *products).first()
         if change is None or change <= precision:
-            return scores.select("user_id", (F.col("score") / F.lit(total or 1.0)).alias("score"))
+            return scores.select("user_id", (F.col(names[-1]) / F.lit(total or 1.0)).alias("score"))
+        weights = _least_change(np.array(products).reshape(steps_at_once, -1))
+        mixed, last = scores.agg(F.sum(F.abs(_mix(weights, changes))), F.sum(F.abs(changes[-1]))).first()
+        # A step changes a mix by the mix of the changes.  One that is no better than the last scores is not taken, so every step brings them closer.
+        best = _mix(weights, [F.col(name) for name in names[1:]]) if mixed < last else F.col(names[-1])
+        start = scores.select("user_id", "n_links", best.alias("score_0"))
     raise RuntimeError(f"scores not settled after {most_steps} steps")
+
+
+def _least_change(products: np.ndarray) -> np.ndarray:
+    """Weights, adding up to 1, of the shortest mix of some vectors, from the ``products`` of every two."""
+    apart = products[:-1, :-1] - products[:-1, -1:] - products[-1:, :-1] + products[-1, -1]
+    weights = np.linalg.lstsq(apart, products[-1, -1] - products[:-1, -1], rcond=1e-12)[0]
+    return np.append(weights, 1 - weights.sum())
+
+
+def _mix(weights: np.ndarray, columns: list[Column]) -> Column:
+    return functools.reduce(operator.add, [F.lit(float(weight)) * column for weight, column in zip(weights, columns)])

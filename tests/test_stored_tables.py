@@ -66,6 +66,16 @@ def test_influence_is_within_a_thousandth_of_the_exact_solution(spark):
     assert len(got) == n and all(got[a] == pytest.approx(exact[a], rel=1e-3) for a in got) and sum(got.values()) == pytest.approx(1)
 
 
+def test_influence_settles_in_a_few_steps(spark):
+    chosen = random.Random(4)
+    links = [(a, chosen.randrange(200)) for a in range(200) for _ in range(4)]
+    rings = [(a, 300 + (a + 1) % 5) for a in range(300, 305)]
+    for edges in (links, rings, links + rings):
+        nodes = spark.createDataFrame([(a,) for a, _ in edges], "user_id long")
+        got = graph.influence(spark.createDataFrame(edges, "user_id long, friend_id long"), nodes, most_steps=25).collect()
+        assert sum(r.score for r in got) == pytest.approx(1)
+
+
 def test_trend_has_every_month_and_weighs_reviews_alike(spark, sf_small):
     reviews = [r for r in airline.clean_airline_reviews(spark, sf_small).collect() if r.published]
     got = airline.airline_rating_trend(spark, sf_small).collect()
