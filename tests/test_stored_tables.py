@@ -39,6 +39,20 @@ def test_late_and_repeated_deliveries_leave_one_row_per_key(spark, tmp_path):
         assert {(r.movie_id, r.customer_id): tuple(r)[2:] for r in table.read(spark).collect()} == want
 
 
+def test_delivery_is_made_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = [(movie, 1, 5, datetime.date(2005, 1, 1), "a", movie) for movie in range(20)]
+    table = movies.current_ratings(str(tmp_path / "current"))
+    table.add(spark.createDataFrame(rows, RATINGS).mapInPandas(counted, RATINGS))
+    assert made.value == 20 and table.read(spark).count() == 20
+
+
 def test_texts_of_delivered_files_are_unchanged(spark, tmp_path):
     # Invented texts with everything that a careless reader changes.
     texts = ['say "hi", twice', "a\\b\\", "two\nlines\r\nand \"three\"", "  spaces  ", "NULL", "NA", "null", "😀 é", '"', "'", ",", "#x", "\\N", None, "-", '""']
