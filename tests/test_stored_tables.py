@@ -9,7 +9,9 @@ import json
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from sparkmine.operators import graph
 from sparkmine.plans import airline, movies
@@ -53,6 +55,16 @@ def test_delivery_is_made_once(spark, tmp_path):
     assert made.value == 20 and table.read(spark).count() == 20
 
 
+def test_best_unseen_movies_are_found_without_ordering_all(monkeypatch):
+    ordered, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ordered.append(len(keys[0])) or lexsort(keys))
+    rated = [Row(movie_id=i, movie_bias=(i % 100) / 100, movie_factors=[0.0]) for i in range(1000)]
+    customer = pd.DataFrame({"customer_id": [7], "customer_bias": [0.5], "customer_factors": [[1.0]], "seen": [[99, 199, 5000]]})
+    found = pd.concat(movies._best_unseen(rated, 3.0)([customer]))
+    assert list(found["movie_id"]) == [299, 399, 499, 599, 699, 799, 899, 999, 98, 198]
+    assert found["predicted"].iloc[0] == pytest.approx(4.49) and max(ordered) < 50
+
+
 def test_texts_of_delivered_files_are_unchanged(spark, tmp_path):
     # Invented texts with everything that a careless reader changes.
     texts = ['say "hi", twice', "a\\b\\", "two\nlines\r\nand \"three\"", "  spaces  ", "NULL", "NA", "null", "😀 é", '"', "'", ",", "#x", "\\N", None, "-", '""']
